@@ -9,10 +9,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faregate.operators import history, network, reports, riders
+from faregate.operators import audit, gates, history, ledger, maintenance, network, quality, reports, riders, sales
 from faregate.sources.requests import ingest_requests
 from faregate.sources.scans import decode_scans
+from faregate.session import fresh_folder
 from faregate.sources.tables import count_tables, load_tables
 
 AS_OF = dt.datetime(2024, 4, 1)
@@ -184,3 +186,329 @@ def card_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def travel_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.travel_history(_t(spark, folder), 50)
+
+
+# Gates and ledger
+def admit_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return gates.admit_cards(_t(spark, folder))
+
+
+def admit_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    return gates.admit_tickets(_t(spark, folder))
+
+
+def settle_card_exits(spark: SparkSession, folder: str) -> DataFrame:
+    return gates.settle_card_exits(_t(spark, folder))
+
+
+def settle_ticket_exits(spark: SparkSession, folder: str) -> DataFrame:
+    return gates.settle_ticket_exits(_t(spark, folder))
+
+
+def start_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Decide entries under the start function's checks, number accepted ones and append the journeys."""
+    from faregate.functions.ids import assign_ids, max_id
+    t = _t(spark, folder)
+    d = assign_ids(gates.start_journeys(t), F.col("accepted"), [F.col("entry_time"), F.col("tap_id")],
+                   max_id(t.journeys, "journey_id"), "journey_id")
+    out = fresh_folder(spark, "start_journeys")
+    d.write.parquet(f"{out}/decisions")
+    decisions = spark.read.parquet(f"{out}/decisions")
+    decisions.filter("accepted").select(
+        "journey_id", F.col("media_type").alias("journey_type"),
+        F.when(F.col("media_type") == "Ticket", F.col("media_id")).alias("ticket_id"),
+        F.when(F.col("media_type") == "Card", F.col("media_id")).alias("card_id"),
+        F.col("station_id").alias("entry_station_id"), "entry_time",
+        F.lit(None).cast("long").alias("exit_station_id"), F.lit(None).cast("timestamp_ntz").alias("exit_time"),
+        F.lit(None).cast("decimal(10,2)").alias("fare_deducted"), F.lit("Active").alias("status"),
+    ).write.parquet(f"{out}/journeys_appended")
+    return decisions
+
+
+def complete_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Close named journeys and write the updated journeys snapshot."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "complete_journeys")
+    gates.complete_journeys(t).write.parquet(f"{out}/decisions")
+    decisions = spark.read.parquet(f"{out}/decisions")
+    closing = (decisions.filter("accepted").groupBy("journey_id")
+               .agg(F.min_by(F.struct("exit_station_id", "exit_time"), F.col("tap_id")).alias("_x")))
+    j = t.journeys.join(closing, "journey_id", "left")
+    j.select("journey_id", "journey_type", "ticket_id", "card_id", "entry_station_id", "entry_time",
+             F.coalesce("_x.exit_station_id", "exit_station_id").alias("exit_station_id"),
+             F.coalesce("_x.exit_time", "exit_time").alias("exit_time"), "fare_deducted",
+             F.when(F.col("_x").isNotNull(), F.lit("Completed")).otherwise(F.col("status")).alias("status")
+             ).write.parquet(f"{out}/journeys")
+    return decisions
+
+
+def deduct_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Charge completed card journeys in exit order and write the debited cards snapshot."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "deduct_fares")
+    ledger.deduct_fares(t).write.parquet(f"{out}/decisions")
+    decisions = spark.read.parquet(f"{out}/decisions")
+    last = (decisions.filter(F.col("balance_after").isNotNull()).groupBy("card_id")
+            .agg(F.min("balance_after").alias("_bal")))
+    t.cards.join(last, "card_id", "left").select(
+        "card_id", "user_id", F.coalesce("_bal", "balance").alias("balance"), "is_active", "issued_at",
+        "last_used_at").write.parquet(f"{out}/cards")
+    return decisions
+
+
+def mark_tickets_used(spark: SparkSession, folder: str) -> DataFrame:
+    return gates.mark_tickets_used(_t(spark, folder))
+
+
+def touch_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return gates.touch_cards(_t(spark, folder))
+
+
+def apply_recharges(spark: SparkSession, folder: str) -> DataFrame:
+    return gates.apply_recharges(_t(spark, folder))
+
+
+def card_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return gates.card_ledger_reconciliation(_t(spark, folder))
+
+
+def replay_gate_taps(spark: SparkSession, folder: str) -> DataFrame:
+    """Settle the whole tap log; write decisions, cards, journeys and used tickets."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "replay_gate_taps")
+    decoded = decode_scans(t.gate_scans)
+    good = decoded.filter(F.col("reason").isNull()).drop("reason")
+    ledger.settle_taps(t, good).write.parquet(f"{out}/settled")
+    settled = spark.read.parquet(f"{out}/settled")
+    bad = decoded.filter(F.col("reason").isNotNull()).select(
+        "tap_id", "ts", "action", "media_type", "media_id", "station_id", F.lit(False).alias("accepted"), "reason",
+        F.lit(None).cast("decimal(10,2)").alias("fare"), F.lit(None).cast("decimal(10,2)").alias("balance_after"))
+    decisions = settled.select(*ledger.DECISION_COLUMNS).unionByName(bad)
+    ledger.upsert_card_balances(t, decisions).drop("changed").write.parquet(f"{out}/cards")
+    ledger.replay_journeys(settled).write.parquet(f"{out}/journeys")
+    ledger.replay_used_tickets(settled).write.parquet(f"{out}/tickets_used")
+    return decisions
+
+
+def upsert_card_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the replay into cards and write the merged snapshot to a fresh folder."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "upsert_card_balances")
+    ledger.upsert_card_balances(t, ledger.replay_gate_taps(t)).write.parquet(f"{out}/cards")
+    return spark.read.parquet(f"{out}/cards")
+
+
+# Quality
+def check_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_rows(_t(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique(_t(spark, folder))
+
+
+def find_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.find_orphans(_t(spark, folder))
+
+
+def check_booking_fares(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_booking_fares(_t(spark, folder))
+
+
+def consistency_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.consistency_report(_t(spark, folder), AS_OF)
+
+
+# Sales
+def register_riders(spark: SparkSession, folder: str) -> DataFrame:
+    """Register sign-ups, append accepted riders to users and emit NEW_USER events."""
+    from faregate.streaming.events import new_user_events
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "register_riders")
+    sales.register_riders(t).write.parquet(f"{out}/decisions")
+    d = spark.read.parquet(f"{out}/decisions")
+    new_rows = sales.new_user_rows(d)
+    new_rows.write.parquet(f"{out}/users_appended")
+    new_user_events(new_rows).write.parquet(f"{out}/events")
+    return d.select("request_id", "ts", "accepted", "reason", "user_id", "name", "email")
+
+
+def insert_with_serial_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The users table after appending accepted sign-ups, written as a new snapshot."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "insert_with_serial_ids")
+    sales.insert_users(t).write.parquet(f"{out}/users")
+    return spark.read.parquet(f"{out}/users")
+
+
+def register_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue cards; append cards, fee transactions, payments and CARD_REGISTERED events."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "register_cards")
+    sales.register_cards(t).write.parquet(f"{out}/decisions")
+    d = spark.read.parquet(f"{out}/decisions")
+    ok = d.filter("accepted")
+    ok.select("card_id", "user_id", F.lit(0).cast("decimal(10,2)").alias("balance"), F.lit(True).alias("is_active"),
+              F.col("ts").alias("issued_at"), F.lit(None).cast("timestamp_ntz").alias("last_used_at")
+              ).write.parquet(f"{out}/cards_appended")
+    ok.select("transaction_id", "user_id", F.col("fee").alias("amount"), F.lit("Recharge").alias("transaction_type"),
+              F.col("ts").alias("transaction_time"), F.lit("Smart card registration fee").alias("description")
+              ).write.parquet(f"{out}/transactions_appended")
+    ok.select("transaction_id", "payment_method", F.lit("Success").alias("status"), F.col("ts").alias("processed_at")
+              ).write.parquet(f"{out}/payments_appended")
+    ok.select(F.lit("CARD_REGISTERED").alias("event"), F.col("ts").alias("timestamp"),
+              F.col("card_id").alias("record_id"),
+              F.to_json(F.struct(F.col("card_id").alias("cardId"), F.col("user_id").alias("userId"),
+                                 F.lit(50).alias("fee"))).alias("data")).write.parquet(f"{out}/events")
+    return d.drop("payment_method")
+
+
+def book_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Book tickets; append transactions, bookings, payments, tickets and TICKET_BOOKED events."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "book_tickets")
+    sales.book_tickets(t).write.parquet(f"{out}/decisions")
+    d = spark.read.parquet(f"{out}/decisions")
+    ok = d.filter("accepted")
+    ok.select(F.col("booking_id").alias("transaction_id"), "user_id", F.col("fare").alias("amount"),
+              F.lit("Booking").alias("transaction_type"), F.col("ts").alias("transaction_time"),
+              F.lit(None).cast("string").alias("description")).write.parquet(f"{out}/transactions_appended")
+    ok.select("booking_id", F.col("booking_id").alias("transaction_id"),
+              F.col("from_station_id").alias("source_station_id"),
+              F.col("to_station_id").alias("destination_station_id"), F.col("fare").alias("total_fare"),
+              F.col("ts").alias("booking_date")).write.parquet(f"{out}/bookings_appended")
+    ok.select(F.col("booking_id").alias("transaction_id"), "payment_method", F.lit("Success").alias("status"),
+              F.col("ts").alias("processed_at")).write.parquet(f"{out}/payments_appended")
+    ok.select("ticket_id", "booking_id", "qr_code_data", "valid_from", "valid_until", F.lit(False).alias("is_used"),
+              F.lit(None).cast("timestamp_ntz").alias("used_at")).write.parquet(f"{out}/tickets_appended")
+    ok.select(F.lit("TICKET_BOOKED").alias("event"), F.col("ts").alias("timestamp"),
+              F.col("ticket_id").alias("record_id"),
+              F.to_json(F.struct(F.col("ticket_id").alias("ticketId"), F.col("user_id").alias("userId"),
+                                 F.col("from_station_id").alias("from"), F.col("to_station_id").alias("to"),
+                                 F.col("fare").alias("fare"))).alias("data")).write.parquet(f"{out}/events")
+    return d.drop("payment_method")
+
+
+def recharge_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Recharge cards; append transactions, recharges, payments, the cards snapshot and CARD_RECHARGED events."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "recharge_cards")
+    sales.recharge_cards(t).write.parquet(f"{out}/decisions")
+    d = spark.read.parquet(f"{out}/decisions")
+    from faregate.functions.ids import assign_ids, max_id
+    ok = assign_ids(d.filter("accepted"), F.lit(True), [F.col("ts"), F.col("request_id")],
+                    max_id(t.transactions, "transaction_id"), "transaction_id")
+    ok.write.parquet(f"{out}/accepted")
+    ok = spark.read.parquet(f"{out}/accepted")
+    ok.select("transaction_id", "user_id", "amount", F.lit("Recharge").alias("transaction_type"),
+              F.col("ts").alias("transaction_time"), F.lit(None).cast("string").alias("description")
+              ).write.parquet(f"{out}/transactions_appended")
+    ok.select(F.col("transaction_id").alias("recharge_id"), "transaction_id", "card_id",
+              F.col("ts").alias("recharge_date")).write.parquet(f"{out}/recharges_appended")
+    ok.select("transaction_id", "payment_method", F.lit("Success").alias("status"),
+              F.col("ts").alias("processed_at")).write.parquet(f"{out}/payments_appended")
+    last = ok.groupBy("card_id").agg(F.max_by("new_balance", F.struct("ts", "request_id")).alias("_bal"),
+                                     F.max("ts").alias("_use"))
+    t.cards.join(last, "card_id", "left").select(
+        "card_id", "user_id", F.coalesce("_bal", "balance").alias("balance"), "is_active", "issued_at",
+        F.greatest("last_used_at", "_use").alias("last_used_at")).write.parquet(f"{out}/cards")
+    ok.select(F.lit("CARD_RECHARGED").alias("event"), F.col("ts").alias("timestamp"),
+              F.col("transaction_id").alias("record_id"),
+              F.to_json(F.struct(F.col("card_id").alias("cardId"), F.col("user_id").alias("userId"),
+                                 F.col("amount").alias("amount"), F.col("new_balance").alias("newBalance")))
+              .alias("data")).write.parquet(f"{out}/events")
+    return d.drop("payment_method")
+
+
+# Audit and maintenance
+def _recharged_cards(t) -> DataFrame:
+    applied = gates.apply_recharges(t).select("card_id", F.col("new_balance").alias("_nb"),
+                                              F.col("last_used_at").alias("_lu"))
+    return t.cards.join(applied, "card_id", "left").select(
+        "card_id", "user_id", F.coalesce(F.col("_nb").cast("decimal(10,2)"), F.col("balance")).alias("balance"),
+        "is_active", "issued_at", F.when(F.col("_nb").isNotNull(), F.col("_lu")).otherwise(F.col("last_used_at"))
+        .alias("last_used_at"))
+
+
+def audit_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit rows for the cards table before and after crediting recharges; appended to an audit log."""
+    t = _t(spark, folder)
+    changes = audit.snapshot_changes(t.cards, _recharged_cards(t), "cards", "card_id")
+    out = fresh_folder(spark, "audit_log")
+    audit.with_log_ids(changes, 1, AS_OF).write.parquet(f"{out}/audit_log")
+    return spark.read.parquet(f"{out}/audit_log").select(*audit.AUDIT_COLUMNS)
+
+
+def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return audit.audit_summary(audit.snapshot_changes(t.cards, _recharged_cards(t), "cards", "card_id"))
+
+
+def backfill_user_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalize emails; write the users snapshot and audit rows for changed riders."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "backfill_user_emails")
+    maintenance.backfill_user_emails(t, AS_OF).write.parquet(f"{out}/decisions")
+    d = spark.read.parquet(f"{out}/decisions")
+    after = maintenance.backfilled_users(t, d)
+    after.write.parquet(f"{out}/users")
+    changed = d.filter("changed").select("user_id")
+    before = t.users.join(changed, "user_id", "left_semi").drop("password_hash")
+    new = spark.read.parquet(f"{out}/users").join(changed, "user_id", "left_semi").drop("password_hash")
+    audit.snapshot_changes(before, new.select(*before.columns), "users", "user_id").write.parquet(f"{out}/audit")
+    return d
+
+
+PURGE_BEFORE = dt.datetime(2023, 2, 1)
+
+
+def purge_riders(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase riders created before 2023-02-01 with all they own; write the eight purged tables."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "purge_riders")
+    riders_ = t.users.filter(F.col("created_at") < F.lit(PURGE_BEFORE).cast("timestamp_ntz")).select("user_id")
+    removed = maintenance.purge_sets(t, riders_)
+    for name, df in maintenance.purged_tables(t, removed).items():
+        df.write.parquet(f"{out}/{name}")
+    return maintenance.purge_riders(t, PURGE_BEFORE)
+
+
+def delete_with_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete the riders created before 2023-02-01 under cascade, set-null and restrict rules."""
+    t = _t(spark, folder)
+    riders_ = t.users.filter(F.col("created_at") < F.lit(PURGE_BEFORE).cast("timestamp_ntz")).select("user_id")
+    return maintenance.delete_riders(t, riders_)
+
+
+# Plans and the event feed
+def refresh_analytics_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute and atomically publish the three stored views into a fresh folder."""
+    from faregate.plans.views import refresh_views
+    return refresh_views(_t(spark, folder), fresh_folder(spark, "views"))
+
+
+def nightly_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven-stage nightly close, run into a fresh output folder."""
+    from faregate.plans.settlement import run_nightly
+    return run_nightly(_t(spark, folder), fresh_folder(spark, "nightly"), AS_OF)
+
+
+def to_events(spark: SparkSession, folder: str) -> DataFrame:
+    from faregate.streaming.events import to_events as build
+    return build(_t(spark, folder))
+
+
+def read_event_feed(spark: SparkSession, folder: str) -> DataFrame:
+    from faregate.streaming.events import read_event_feed as build
+    return build(_t(spark, folder))
+
+
+def publish_event_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into a sink folder until the sources are read, then return the sink's content."""
+    from faregate.streaming.events import publish_event_feed as publish
+    from faregate.streaming.events import read_published
+    out = fresh_folder(spark, "event_feed")
+    writer = publish(spark, _t(spark, folder), folder, f"{out}/sink", f"{out}/checkpoint")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return read_published(spark, f"{out}/sink")
