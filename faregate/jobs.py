@@ -512,3 +512,25 @@ def publish_event_feed(spark: SparkSession, folder: str) -> DataFrame:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return read_published(spark, f"{out}/sink")
+
+
+def stream_gate_taps(spark: SparkSession, folder: str) -> DataFrame:
+    """Settle the scanner log as a stream until it is read, then return every tap's decision."""
+    from faregate.streaming import taps
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "stream_gate_taps")
+    query = taps.run_stream(taps.scan_stream(spark, folder), taps.taps_batch(spark, t, f"{out}/state"),
+                            f"{out}/checkpoint")
+    query.awaitTermination()
+    return taps.settled_taps(spark, t, f"{out}/state")
+
+
+def live_station_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-station entries and exits in 15-minute windows, computed as a stream."""
+    from faregate.streaming import taps
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "live_station_flow")
+    query = taps.run_stream(taps.scan_stream(spark, folder), taps.flow_batch(spark, f"{out}/state"),
+                            f"{out}/checkpoint")
+    query.awaitTermination()
+    return taps.station_flow(spark, t, f"{out}/state")

@@ -19,7 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from faregate.functions.fares import with_fare
 from faregate.functions.folds import fold_by_key
@@ -46,8 +46,14 @@ _FOLD_SCHEMA = StructType([
     StructField("fare_c", LongType()), StructField("balance_c", LongType()),
     StructField("journey_seq", LongType()), StructField("entry_station_id", LongType()),
     StructField("entry_ts", TimestampNTZType()),
+    StructField("s_bal", LongType()), StructField("s_open_station", LongType()),
+    StructField("s_open_ts", TimestampNTZType()), StructField("s_open_seq", LongType()),
+    StructField("s_used", BooleanType()), StructField("s_seq", LongType()),
 ])
 
+# Per-medium state carried between runs (for example between stream batches).
+STATE_COLUMNS = ("s_bal", "s_open_station", "s_open_ts", "s_open_seq", "s_used", "s_seq")
+
 _EPOCH = dt.date(1970, 1, 1)
 
 
@@ -77,8 +83,12 @@ def _isnull(v) -> bool:
     return v is None or v != v
 
 
-def _prepare(t: Tables, taps: DataFrame) -> DataFrame:
-    """Per tap, everything the fold needs that does not depend on earlier taps."""
+def _prepare(t: Tables, taps: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Per tap, everything the fold needs that does not depend on earlier taps.
+
+    ``state`` (media_type, media_id and the state columns) seeds media that
+    earlier runs already settled.
+    """
     st = t.stations.select(F.col("station_id").alias("_sid"), F.col("is_operational").alias("_sop"))
     cards = t.cards.select(F.col("card_id").alias("_cid"), (F.col("balance") * 100).cast("long").alias("c_bal"),
                            F.coalesce(F.col("is_active"), F.lit(False)).alias("c_active"))
@@ -91,17 +101,26 @@ def _prepare(t: Tables, taps: DataFrame) -> DataFrame:
     d = (taps.join(st, F.col("station_id") == F.col("_sid"), "left")
          .join(cards, is_card & (F.col("media_id") == F.col("_cid")), "left")
          .join(tk, ~is_card & (F.col("media_id") == F.col("_tid")), "left"))
-    return d.select(
+    d = d.select(
         "tap_id", "ts", "action", "media_type", "media_id", "station_id",
         (F.col("amount") * 100).cast("long").alias("amount_c"),
         F.col("_sid").isNotNull().alias("st_found"), F.coalesce(F.col("_sop"), F.lit(False)).alias("st_open"),
         F.col("_cid").isNotNull().alias("c_found"), "c_bal", F.coalesce("c_active", F.lit(False)).alias("c_active"),
         F.col("_tid").isNotNull().alias("k_found"), "k_from", "k_until", "k_src", "k_paid",
         F.unix_date(F.to_date("ts")).alias("day"))
+    if state is None:
+        return d.select("*", *[F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in _FOLD_SCHEMA.fields if f.name in STATE_COLUMNS])
+    return d.join(state.select("media_type", "media_id", *STATE_COLUMNS), ["media_type", "media_id"], "left")
 
 
 def _make_step(fares_bc):
     def init(row) -> dict:
+        if not _isnull(row.s_seq):
+            opened = None if _isnull(row.s_open_station) else (int(row.s_open_station), row.s_open_ts,
+                                                                int(row.s_open_seq))
+            return {"bal": None if _isnull(row.s_bal) else int(row.s_bal), "open": opened,
+                    "used": bool(row.s_used), "seq": int(row.s_seq)}
         return {"bal": None if _isnull(row.c_bal) else int(row.c_bal), "open": None, "used": False, "seq": 0}
 
     def step(s: dict, r) -> dict:
@@ -176,29 +195,41 @@ def _make_step(fares_bc):
             else:
                 reason = "UNKNOWN_ACTION"
             balance = None
+        opened = s["open"]
         return {"tap_id": r.tap_id, "ts": r.ts, "action": r.action, "media_type": r.media_type,
                 "media_id": r.media_id, "station_id": r.station_id, "reason": reason, "fare_c": fare_c,
-                "balance_c": balance, "journey_seq": seq, "entry_station_id": entry_station, "entry_ts": entry_ts}
+                "balance_c": balance, "journey_seq": seq, "entry_station_id": entry_station, "entry_ts": entry_ts,
+                "s_bal": s["bal"], "s_open_station": opened[0] if opened else None,
+                "s_open_ts": opened[1] if opened else None, "s_open_seq": opened[2] if opened else None,
+                "s_used": s["used"], "s_seq": s["seq"]}
     return init, step
 
 
-def settle_taps(t: Tables, taps: DataFrame) -> DataFrame:
+def settle_taps(t: Tables, taps: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Fold decoded taps (with media) per medium; returns decisions plus journey links.
 
     Extra columns: ``journey_seq`` (the medium's n-th journey, on the entry
     that opened it and the exit that closed it), ``entry_station_id`` and
-    ``entry_ts`` on closing exits.
+    ``entry_ts`` on closing exits, and the medium's state after the tap
+    (:data:`STATE_COLUMNS`), from which :func:`final_state` takes the last.
     """
     spark = t.spark
     fares_bc = spark.sparkContext.broadcast(fare_table(t.fares))
     init, step = _make_step(fares_bc)
-    prepared = _prepare(t, taps)
+    prepared = _prepare(t, taps, state)
     folded = fold_by_key(prepared, ["media_type", "media_id"], ["ts", "tap_id"], _FOLD_SCHEMA, step, init)
     return folded.select(
         "tap_id", "ts", "action", "media_type", "media_id", "station_id",
         F.col("reason").isNull().alias("accepted"), "reason",
         (F.col("fare_c") / 100).cast(MONEY).alias("fare"), (F.col("balance_c") / 100).cast(MONEY).alias("balance_after"),
-        "journey_seq", "entry_station_id", "entry_ts")
+        "journey_seq", "entry_station_id", "entry_ts", *STATE_COLUMNS)
+
+
+def final_state(settled: DataFrame) -> DataFrame:
+    """Each medium's state after its last settled tap."""
+    last = F.max_by(F.struct(*STATE_COLUMNS), F.struct("ts", "tap_id"))
+    return settled.groupBy("media_type", "media_id").agg(last.alias("_s")).select(
+        "media_type", "media_id", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS])
 
 
 def replay_gate_taps(t: Tables, taps: DataFrame | None = None) -> DataFrame:
