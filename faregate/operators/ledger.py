@@ -62,14 +62,17 @@ def fare_table(fares: DataFrame) -> dict:
     n = fares.count()
     if n > MAX_BROADCAST_FARES:
         raise ValueError(f"{n} fare versions exceed the broadcast bound of {MAX_BROADCAST_FARES}")
-    rows = fares.filter(F.col("effective_from").isNotNull()).select(
+    pdf = fares.filter(F.col("effective_from").isNotNull()).select(
         "source_station_id", "destination_station_id", "fare_id",
         F.unix_date("effective_from").alias("f"), F.unix_date("effective_until").alias("u"),
-        (F.col("fare_amount") * 100).cast("long").alias("c")).collect()
+        (F.col("fare_amount") * 100).cast("long").alias("c")).toPandas()
+    pdf = pdf.sort_values(["source_station_id", "destination_station_id", "f", "fare_id"],
+                          ascending=[True, True, False, True])
     table: dict = {}
-    for r in rows:
-        table.setdefault((r[0], r[1]), []).append((-r[3], r[2], r[3], r[4], r[5]))
-    return {k: [(f, u, c) for _, _, f, u, c in sorted(v)] for k, v in table.items()}
+    for src, dst, f, u, c in zip(pdf["source_station_id"], pdf["destination_station_id"], pdf["f"], pdf["u"],
+                                 pdf["c"]):
+        table.setdefault((int(src), int(dst)), []).append((int(f), None if u != u else int(u), int(c)))
+    return table
 
 
 def _fare_cents(table: dict, src, dst, day: int) -> int:

@@ -21,37 +21,43 @@ TAP_COLUMNS = ("tap_id", "ts", "received_at", "action", "media_type", "media_id"
                "station_id", "amount", "reason")
 
 
-def decode_payload(payload: F.Column) -> tuple[F.Column, F.Column, F.Column]:
-    """(media_type, media_id, reason) columns for a scanned payload."""
-    is_ticket = payload.startswith("QR-")
-    is_card = payload.startswith("CARD-")
-    id_text = F.substring_index(F.substring_index(payload, "-", 2), "-", -1)
-    digits = F.regexp_extract(id_text, r"^ *([0-9]+)", 1)
-    significant = F.regexp_replace(digits, r"^0+", "")
-    # Compare as text so that ids of any length are judged without overflow.
-    fits = (F.length(significant) < 19) | (
-        (F.length(significant) == 19) & (significant <= F.lit(str(MAX_LONG))))
-    good_id = (F.length(significant) > 0) & fits
+# After the prefix, optional spaces and leading zeros, then the significant
+# digits of the id; a hyphen or any other character ends them.
+_ID_DIGITS = r"^(?:QR|CARD)- *0*([0-9]*)"
+
+
+def with_decoded(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add media_type, media_id and reason for the scanned ``payload`` column.
+
+    The id digits are extracted once, by one anchored regex, in their own
+    projection; junk payloads fail at the first character.
+    """
+    staged = df.withColumn("_digits", F.regexp_extract(F.col(payload), _ID_DIGITS, 1))
+    is_ticket = F.col(payload).startswith("QR-")
+    is_card = F.col(payload).startswith("CARD-")
+    digits = F.col("_digits")
+    fits = (F.length(digits) < 19) | ((F.length(digits) == 19) & (digits <= F.lit(str(MAX_LONG))))
     reason = (F.when(~(is_ticket | is_card), F.lit("BAD_FORMAT"))
-              .when(~good_id, F.lit("BAD_ID")))
-    media_type = F.when(reason.isNull(), F.when(is_ticket, F.lit("Ticket")).otherwise(F.lit("Card")))
-    media_id = F.when(reason.isNull(), significant.cast("long"))
-    return media_type, media_id, reason
+              .when((F.length(digits) == 0) | ~fits, F.lit("BAD_ID")))
+    return staged.withColumn("reason", reason).select(
+        *[c for c in df.columns],
+        F.when(F.col("reason").isNull(), F.when(is_ticket, F.lit("Ticket")).otherwise(F.lit("Card")))
+        .alias("media_type"),
+        F.when(F.col("reason").isNull(), digits.cast("long")).alias("media_id"),
+        "reason")
 
 
 def decode_scans(gate_scans: DataFrame) -> DataFrame:
     """One row per distinct tap_id with the medium decoded (``ingest_gate_scans``).
 
-    The de-duplication is a hash aggregate on tap_id with a map-side partial
-    step; copies of a tap are identical, so any copy represents it.
+    Payloads are decoded before de-duplication, so the shuffle that drops
+    copies carries only the narrow decoded columns, never the scanned text
+    (which can be a URL thousands of characters long).  Copies of a tap are
+    identical, so any copy represents it.
     """
-    unique = gate_scans.dropDuplicates(["tap_id"])
-    media_type, media_id, reason = decode_payload(F.col("payload"))
-    return unique.select(
-        "tap_id", "ts", "received_at", "action",
-        media_type.alias("media_type"), media_id.alias("media_id"),
-        "station_id", "amount", reason.alias("reason"),
-    )
+    decoded = with_decoded(gate_scans.select("tap_id", "ts", "received_at", "action", "payload", "station_id",
+                                             "amount"))
+    return decoded.select(*TAP_COLUMNS).dropDuplicates(["tap_id"])
 
 
 def write_taps(taps: DataFrame, resolved_path: str, quarantine_path: str) -> None:

@@ -34,7 +34,7 @@ from faregate.functions.lateness import ALLOWANCE, flag_late
 from faregate.operators import ledger
 from faregate.plans.store import list_names, read_json, write_json_atomically
 from faregate.schemas import MONEY, TABLE_SCHEMAS
-from faregate.sources.scans import decode_payload
+from faregate.sources.scans import with_decoded
 from faregate.sources.tables import Tables
 
 DECISIONS = ledger.DECISION_COLUMNS
@@ -150,9 +150,8 @@ def _media_state(log: BatchLog) -> DataFrame | None:
 
 
 def _decode(rows: DataFrame) -> DataFrame:
-    media_type, media_id, reason = decode_payload(F.col("payload"))
-    return rows.select("tap_id", "ts", "received_at", "action", media_type.alias("media_type"),
-                       media_id.alias("media_id"), "station_id", "amount", reason.alias("reason"), "late")
+    return with_decoded(rows).select("tap_id", "ts", "received_at", "action", "media_type", "media_id",
+                                     "station_id", "amount", "reason", "late")
 
 
 def _settle(t: Tables, sealed: DataFrame, state: DataFrame | None) -> DataFrame:
