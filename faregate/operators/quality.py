@@ -95,7 +95,7 @@ def check_unique(t: Tables) -> DataFrame:
 
 
 def find_orphans(t: Tables) -> DataFrame:
-    """Non-null foreign-key values with no parent row (anti-join per reference)."""
+    """Non-null foreign-key values with no parent row (one anti-join per foreign key)."""
     parts = []
     for child, column, parent, parent_key in FOREIGN_KEYS:
         keys = t[parent].select(F.col(parent_key).alias("_parent"))
