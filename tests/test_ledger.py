@@ -156,3 +156,36 @@ def test_stream_equals_replay_of_timely_taps_after_restart(spark):
     late = set(got) - set(expected)
     assert all(got[k][0] == "LATE" for k in late)
     assert {k: got[k] for k in expected} == expected
+
+
+def test_station_flow_stream_equals_batch_counts(spark):
+    folder = table_dir("sf0.001")
+    t = load_tables(spark, folder)
+    work = tempfile.mkdtemp(prefix="flow-test-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    # The scanner log split into three arrival-ordered files, delivered in two rounds.
+    from pyspark.sql import Window
+    scans = t.gate_scans.withColumn("_part", F.ntile(3).over(Window.orderBy("received_at", "tap_id")))
+    chunks = os.path.join(work, "chunks")
+    scans.write.partitionBy("_part").parquet(chunks)
+    state, checkpoint = os.path.join(work, "state"), os.path.join(work, "checkpoint")
+    for rounds in ([1], [2, 3]):
+        for part in rounds:
+            src = os.path.join(chunks, f"_part={part}")
+            for name in sorted(os.listdir(src)):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(src, name), os.path.join(landing, f"gate_scans-{part}-{name}"))
+        query = taps.run_stream(taps.scan_stream(spark, landing, max_files_per_trigger=1),
+                                taps.flow_batch(spark, state), checkpoint)
+        query.awaitTermination()
+    got = {(r.station_id, r.window_start): (r.entries, r.exits, r.late_dropped)
+           for r in taps.station_flow(spark, t, state).collect()}
+    moves = flag_late(t.gate_scans.dropDuplicates(["tap_id"])).filter(F.col("action").isin("ENTRY", "EXIT"))
+    quarter = F.date_trunc("hour", "ts") + F.make_dt_interval(mins=(F.floor(F.minute("ts") / 15) * 15).cast("int"))
+    batch = moves.groupBy("station_id", quarter.alias("w")).agg(
+        F.count_if(~F.col("late") & (F.col("action") == "ENTRY")).alias("e"),
+        F.count_if(~F.col("late") & (F.col("action") == "EXIT")).alias("x"),
+        F.count_if(F.col("late")).alias("l"))
+    expected = {(r.station_id, r.w): (r.e, r.x, r.l) for r in batch.collect()}
+    assert got == expected
