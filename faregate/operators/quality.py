@@ -157,3 +157,33 @@ FIND_ORPHANS_SQL = " union all ".join(
     f"c.{column} as missing_value from {child} c where c.{column} is not null and not exists "
     f"(select 1 from {parent} p where p.{parent_key} = c.{column})"
     for child, column, parent, parent_key in FOREIGN_KEYS)
+
+
+_SQL_RULES = (
+    ("users", "email_format", r"regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')"),
+    ("users", "phone_format", r"regexp_full_match(phone, '[0-9+\-\s\x0B()]{10,15}')"),
+    ("cards", "balance_min", "balance >= 0"),
+    ("cards", "balance_max", "balance <= 10000"),
+    ("stations", "code_format", "regexp_full_match(station_code, '[A-Z0-9]{2,10}')"),
+    ("transactions", "amount_positive", "amount > 0"),
+    ("transactions", "transaction_type_enum", "transaction_type in ('Booking', 'Recharge')"),
+    ("bookings", "stations_differ", "source_station_id <> destination_station_id"),
+    ("bookings", "fare_positive", "total_fare > 0"),
+    ("tickets", "validity_order", "valid_until > valid_from"),
+    ("journeys", "media_match", "case when journey_type = 'Ticket' then ticket_id is not null and card_id is null "
+                                "when journey_type = 'Card' then card_id is not null and ticket_id is null end"),
+    ("journeys", "exit_after_entry", "exit_time is null or exit_time > entry_time"),
+    ("journeys", "fare_positive", "fare_deducted is null or fare_deducted > 0"),
+    ("journeys", "journey_type_enum", "journey_type in ('Ticket', 'Card')"),
+    ("journeys", "status_enum", "status in ('Active', 'Completed', 'Cancelled')"),
+    ("fares", "amount_positive", "fare_amount > 0"),
+    ("fares", "stations_differ", "source_station_id <> destination_station_id"),
+    ("fares", "until_after_from", "effective_until is null or effective_until > effective_from"),
+    ("payments", "payment_method_enum", "payment_method in ('UPI', 'Credit Card', 'Debit Card', 'Net Banking', 'Wallet')"),
+    ("payments", "status_enum", "status in ('Success', 'Failed', 'Pending')"),
+    *((table, f"{column}_length", f"length({column}) <= {limit}") for table, column, limit in LENGTH_RULES),
+)
+
+CHECK_ROWS_SQL = "select distinct * from (" + " union all ".join(
+    f"select '{table}' as table_name, {primary_key(table)} as record_id, '{rule}' as rule "
+    f"from {table} where not ({predicate})" for table, rule, predicate in _SQL_RULES) + ")"
