@@ -187,3 +187,10 @@ _SQL_RULES = (
 CHECK_ROWS_SQL = "select distinct * from (" + " union all ".join(
     f"select '{table}' as table_name, {primary_key(table)} as record_id, '{rule}' as rule "
     f"from {table} where not ({predicate})" for table, rule, predicate in _SQL_RULES) + ")"
+
+CHECK_UNIQUE_SQL = " union all ".join(
+    f"select '{table}.{','.join(cols)}' as key_name, "
+    f"concat_ws('|', {', '.join(f'cast({c} as varchar)' for c in cols)}) as key_value, count(*) as occurrences "
+    f"from {table} where {' and '.join(f'{c} is not null' for c in cols)} "
+    f"group by {', '.join(cols)} having count(*) > 1"
+    for table, cols in UNIQUE_KEYS)
