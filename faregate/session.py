@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,17 +33,41 @@ def build_session(master: str | None = None, app_name: str = "faregate",
     return builder.getOrCreate()
 
 
+_prepared: set[str] = set()
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this package to the executors and make sure that a checkpoint folder is set, once per application.
+
+    The checkpoint folder is the one that ``spark.checkpoint.dir`` names.
+    Only where that is unset, a new folder under ``/tmp`` of the cluster's
+    default file system is used, which all executors can read.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _prepared:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    if os.path.isdir(root):
+        archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="faregate-"), "faregate"), "zip",
+                                      root, "faregate")
+        context.addPyFile(archive)
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            store = context._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:"
+            folder = f"{store.rstrip('/')}/tmp/faregate-{uuid.uuid4().hex}"
+        context.setCheckpointDir(folder)
+    _prepared.add(context.applicationId)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and stage their outputs there, so every executor can
-    read what another wrote.  It is an error to run such a job without it.
+    read what another wrote.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+    prepare_session(spark)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.schemas import TABLE_NAMES, TABLE_SCHEMAS
+from faregate.session import prepare_session
 
 
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
@@ -64,6 +65,7 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> Tables:
+    prepare_session(spark)
     return Tables(spark, folder, fmt)
 
 
