@@ -1,23 +1,21 @@
 """Exact de-duplication through an extendible-hash index on shared files.
 
-The index holds one entry per distinct content hash, written as files that
-all executors share.  Its directory maps leading hash bits to buckets: it
-starts with as many bits as the number of entries asks for, and doubles
+Copies are combined on their whole bytes before each shuffle, so a text that
+makes up a third of all rows costs one row per task.  Every distinct text
+then has one entry in the index; different texts with the same hash form a
+chain and stay apart.  The index directory maps leading hash bits to buckets:
+it starts with as many bits as the number of entries asks for, and doubles
 (takes one more bit) where a bucket holds too many entries, until every
-bucket fits.  Each bucket is then owned by one task of a range-partitioned
-pass.  Texts whose hashes collide form a chain within their entry and are
-told apart by comparing their bytes.
-
-Only entries with more than one row need their texts compared, and copies
-are combined before each shuffle, so a text that makes up a third of all
-rows costs one row per task.  Everything runs as DataFrame operations.
+bucket fits.  Each task owns a range of buckets and writes them as files in
+hash order.  Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregate.llm.texts import SPACE, stored, text_or_empty
@@ -26,10 +24,9 @@ BUCKET_ENTRIES = 100_000
 MAX_DEPTH = 40
 
 
-def _prefix(depth) -> F.Column:
+def _prefix(depth: int) -> Column:
     """The first ``depth`` bits of the hash as a number."""
-    return F.expr(f"shiftrightunsigned(hash, 64 - {depth})") if isinstance(depth, int) \
-        else F.expr("shiftrightunsigned(hash, CAST(64 - depth AS INT))")
+    return F.shiftrightunsigned("hash", 64 - depth)
 
 
 def build_directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
@@ -54,6 +51,16 @@ def build_directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) ->
     return directory
 
 
+def write_index(entries: DataFrame, directory: DataFrame) -> DataFrame:
+    """Write the entries as files that hold whole buckets, each in hash order, and read them back."""
+    depths = [row.depth for row in directory.select("depth").distinct().collect()]  # at most MAX_DEPTH numbers
+    buckets = [entries.withColumn("prefix", _prefix(depth)).join(
+        directory.where(F.col("depth") == depth).select("prefix"), "prefix").withColumn(
+        "bucket", F.shiftleft("prefix", 64 - depth)).drop("prefix") for depth in depths or [1]]
+    return stored(reduce(DataFrame.unionByName, buckets).repartitionByRange("bucket").sortWithinPartitions("bucket", "hash"),
+                  "exact-index")
+
+
 def exact_duplicates(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES, hash_bits: int = 64) -> DataFrame:
     """Group documents whose texts are equal once ASCII white space is deleted.
 
@@ -69,31 +76,16 @@ def exact_duplicates(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES, hash
     """
     bare = F.regexp_replace(text_or_empty(), SPACE + "+", "")
     rows = docs.select("doc_id", F.length(text_or_empty()).alias("points"), bare.alias("bare")).select(
-        "doc_id", "points", "bare",
-        F.expr(f"shiftleft(xxhash64(bare), {64 - hash_bits})").alias("hash"))
-    index = stored(rows.select("doc_id", "points", "hash", F.unhex(F.sha2("bare", 256)).alias("digest")), "exact-index")
-    by_hash = index.groupBy("hash").agg(F.count(F.lit(1)).alias("copies"))
-    entries = stored(by_hash, "exact-entries")
-    directory = build_directory(entries, bucket_entries)
-
-    # The owner of a bucket is the task whose key range holds the bucket's first hash.
-    depths = [r.depth for r in directory.select("depth").distinct().collect()]
-    chained = entries.where("copies > 1")
-    located = None
-    for depth in depths or [1]:
-        part = chained.withColumn("prefix", _prefix(depth)).join(
-            directory.where(F.col("depth") == depth).select("prefix", "depth"), "prefix")
-        located = part if located is None else located.unionByName(part)
-    owned = located.select("hash", F.expr("shiftleft(prefix, CAST(64 - depth AS INT))").alias("bucket"))
-
-    # Chains: within an entry, texts with the same bytes form one group.
+        "doc_id", "points", "bare", F.expr(f"shiftleft(xxhash64(bare), {64 - hash_bits})").alias("hash"))
+    digest = F.unhex(F.sha2("bare", 256)).alias("digest")
     best = F.min(F.struct((-F.col("points")).alias("shorter"), "doc_id")).alias("best")
-    groups = (rows.join(owned, "hash").groupBy("bucket", "hash", "bare")
-              .agg(best, F.count(F.lit(1)).alias("group_size"))
-              .select("bucket", "hash", F.unhex(F.sha2("bare", 256)).alias("digest"), "best", "group_size"))
-    owners = groups.repartitionByRange("bucket").select("hash", "digest", F.col("best.doc_id").alias("keep_id"),
-                                                        F.col("best.shorter").alias("shorter"), "group_size")
-    joined = index.join(owners, ["hash", "digest"], "left")
+    texts = stored(rows.groupBy("hash", "bare").agg(best, F.count(F.lit(1)).alias("group_size"))
+                   .select("hash", digest, "best", "group_size"), "distinct-texts")
+    index = write_index(texts, build_directory(texts, bucket_entries))
+
+    copied = index.where("group_size > 1").select("hash", "digest", F.col("best.doc_id").alias("keep_id"),
+                                                  F.col("best.shorter").alias("shorter"), "group_size")
+    joined = rows.select("doc_id", "points", "hash", digest).join(copied, ["hash", "digest"], "left")
     alone = F.col("group_size").isNull()
     return joined.select(
         "doc_id",

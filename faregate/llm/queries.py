@@ -58,7 +58,8 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials and other secrets in each document, as counts, spans and a digest of the pattern matches."""
     docs = read_llm_table(spark, folder, "documents").select("doc_id", "text")
     found = secret_scan.find_secrets(docs)
-    counts = [F.size(F.filter("known", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
+    ranks = F.transform("known", lambda span: span["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind}")
               for rank, kind in enumerate(secret_scan.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_text(F.col("known")), 256).alias("base_sha256"),
                         secret_scan.span_text(F.array_sort(F.concat("known", "added"))).alias("spans"))
