@@ -146,8 +146,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
                         lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
     found = F.size("known") + F.size("added") > 0
-    changed = {"text": F.when(found, clean).otherwise(text)}
+    redacted = find_secrets(docs).withColumn("text", F.when(found, clean).otherwise(text))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        changed["n_chars"] = F.when(found, F.length(clean).cast(kind)).otherwise(F.col("n_chars"))
-    return find_secrets(docs).withColumns(changed).select(docs.columns)
+        redacted = redacted.withColumn("n_chars", F.when(found, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
+    return redacted.select(docs.columns)
