@@ -77,7 +77,10 @@ def with_position(df: DataFrame, order: Sequence[Column], keys: Sequence[str] =
     ranged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).checkpoint(eager=True)
               .withColumn(_PART, F.spark_partition_id()))
     schema = StructType(ranged.schema.fields + [StructField(_LOCAL, LongType())])
-    numbered = ranged.mapInPandas(_local_counts(keys), schema)
+    if keys:
+        numbered = ranged.mapInPandas(_local_counts(keys), schema)
+    else:  # the low 33 bits of the id are the row's place in its partition
+        numbered = ranged.withColumn(_LOCAL, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1)
     per_part = ranged.groupBy(_PART, *keys).agg(F.count(F.lit(1)).alias("_pos_n"))
     w = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(_PART, *keys, F.coalesce(F.sum("_pos_n").over(w), F.lit(0)).alias("_pos_off"))
@@ -86,7 +89,9 @@ def with_position(df: DataFrame, order: Sequence[Column], keys: Sequence[str] =
                                  "_pos_off")
         cond = [numbered[_PART] == renamed["_pos_p2"]] + [
             numbered[k].eqNullSafe(renamed[f"_pos_k{i}"]) for i, k in enumerate(keys)]
-        joined = numbered.join(renamed, cond, "left").drop("_pos_p2", *[f"_pos_k{i}" for i in range(len(keys))])
+        # Only a partition's first key can go on from an earlier one: at most one row per partition is left.
+        joined = numbered.join(F.broadcast(renamed.where("_pos_off > 0")), cond, "left").drop(
+            "_pos_p2", *[f"_pos_k{i}" for i in range(len(keys))])
     else:
         joined = numbered.join(F.broadcast(offsets), _PART, "left")
-    return joined.withColumn(name, F.col(_LOCAL) + F.col("_pos_off")).drop(_PART, _LOCAL, "_pos_off")
+    return joined.withColumn(name, F.col(_LOCAL) + F.coalesce("_pos_off", F.lit(0))).drop(_PART, _LOCAL, "_pos_off")

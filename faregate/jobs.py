@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.operators import audit, gates, history, ledger, maintenance, network, quality, reports, riders, sales
-from faregate.sources.requests import ingest_requests
-from faregate.sources.scans import decode_scans
-from faregate.session import fresh_folder
+from faregate.sources.requests import REQUEST_COLUMNS, parse_requests, write_requests
+from faregate.sources.scans import decode_scans, write_taps
+from faregate.functions.ids import assign_ids, max_id
+from faregate.session import fresh_folder, shared_folder
 from faregate.sources.tables import count_tables, load_tables
+from faregate.streaming.events import ticket_booked_events
 
 AS_OF = dt.datetime(2024, 4, 1)
 AS_OF_DAY = dt.date(2024, 4, 1)
@@ -37,11 +39,20 @@ def load_and_count_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_gate_scans(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_scans(_t(spark, folder).gate_scans)
+    """Decode the scanner log; store resolved taps by event date and the others apart."""
+    out = fresh_folder(spark, "ingest_gate_scans")
+    decoded = decode_scans(_t(spark, folder).gate_scans).checkpoint()
+    write_taps(decoded, f"{out}/resolved", f"{out}/quarantine")
+    return decoded
 
 
 def ingest_api_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_requests(_t(spark, folder).api_requests)
+    """Validate the request log; store valid requests by kind and the others apart."""
+    out = fresh_folder(spark, "ingest_api_requests")
+    parse_requests(_t(spark, folder).api_requests).write.parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    write_requests(parsed, f"{out}/valid", f"{out}/quarantine")
+    return parsed.select(*REQUEST_COLUMNS)
 
 
 # Network and fares
@@ -49,6 +60,19 @@ def operational_stations(spark: SparkSession, folder: str) -> DataFrame:
     return network.operational_stations(_t(spark, folder))
 
 
+def line_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's stations in stop order."""
+    t = _t(spark, folder)
+    return network.line_stations(t.stations, t.lines, t.station_lines)
+
+
+def sequence_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """A fresh stop table: each line's known stations, numbered without gaps or ties."""
+    t = _t(spark, folder)
+    known = t.station_lines.join(t.stations.select("station_id"), "station_id").join(t.lines.select("line_id"), "line_id")
+    return network.sequence_stations(known.select("station_id", "line_id").distinct())
+
+
 def fare_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return network.fare_matrix(_t(spark, folder).stations, AS_OF_DAY)
 
@@ -207,7 +231,6 @@ def settle_ticket_exits(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """Decide entries under the start function's checks, number accepted ones and append the journeys."""
-    from faregate.functions.ids import assign_ids, max_id
     t = _t(spark, folder)
     d = assign_ids(gates.start_journeys(t), F.col("accepted"), [F.col("entry_time"), F.col("tap_id")],
                    max_id(t.journeys, "journey_id"), "journey_id")
@@ -320,6 +343,14 @@ def consistency_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Sales
+def _payment_rows(t, accepted: DataFrame) -> DataFrame:
+    """Successful payments for new transactions, whose ids follow the stored ones without a gap."""
+    shift = max_id(t.payments, "payment_id") - max_id(t.transactions, "transaction_id")
+    return accepted.select((F.col("transaction_id") + shift).alias("payment_id"), "transaction_id", "payment_method",
+                           F.lit("Success").alias("status"), F.col("ts").alias("processed_at"),
+                           F.lit(None).cast("string").alias("gateway_ref"))
+
+
 def register_riders(spark: SparkSession, folder: str) -> DataFrame:
     """Register sign-ups, append accepted riders to users and emit NEW_USER events."""
     from faregate.streaming.events import new_user_events
@@ -354,8 +385,7 @@ def register_cards(spark: SparkSession, folder: str) -> DataFrame:
     ok.select("transaction_id", "user_id", F.col("fee").alias("amount"), F.lit("Recharge").alias("transaction_type"),
               F.col("ts").alias("transaction_time"), F.lit("Smart card registration fee").alias("description")
               ).write.parquet(f"{out}/transactions_appended")
-    ok.select("transaction_id", "payment_method", F.lit("Success").alias("status"), F.col("ts").alias("processed_at")
-              ).write.parquet(f"{out}/payments_appended")
+    _payment_rows(t, ok).write.parquet(f"{out}/payments_appended")
     ok.select(F.lit("CARD_REGISTERED").alias("event"), F.col("ts").alias("timestamp"),
               F.col("card_id").alias("record_id"),
               F.to_json(F.struct(F.col("card_id").alias("cardId"), F.col("user_id").alias("userId"),
@@ -369,23 +399,21 @@ def book_tickets(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_folder(spark, "book_tickets")
     sales.book_tickets(t).write.parquet(f"{out}/decisions")
     d = spark.read.parquet(f"{out}/decisions")
-    ok = d.filter("accepted")
-    ok.select(F.col("booking_id").alias("transaction_id"), "user_id", F.col("fare").alias("amount"),
+    # Booking ids follow the stored bookings without a gap, so the same steps lead on from the stored transactions.
+    shift = max_id(t.transactions, "transaction_id") - max_id(t.bookings, "booking_id")
+    ok = d.filter("accepted").withColumn("transaction_id", F.col("booking_id") + shift)
+    ok.select("transaction_id", "user_id", F.col("fare").alias("amount"),
               F.lit("Booking").alias("transaction_type"), F.col("ts").alias("transaction_time"),
               F.lit(None).cast("string").alias("description")).write.parquet(f"{out}/transactions_appended")
-    ok.select("booking_id", F.col("booking_id").alias("transaction_id"),
+    ok.select("booking_id", "transaction_id",
               F.col("from_station_id").alias("source_station_id"),
               F.col("to_station_id").alias("destination_station_id"), F.col("fare").alias("total_fare"),
               F.col("ts").alias("booking_date")).write.parquet(f"{out}/bookings_appended")
-    ok.select(F.col("booking_id").alias("transaction_id"), "payment_method", F.lit("Success").alias("status"),
-              F.col("ts").alias("processed_at")).write.parquet(f"{out}/payments_appended")
+    _payment_rows(t, ok).write.parquet(f"{out}/payments_appended")
     ok.select("ticket_id", "booking_id", "qr_code_data", "valid_from", "valid_until", F.lit(False).alias("is_used"),
               F.lit(None).cast("timestamp_ntz").alias("used_at")).write.parquet(f"{out}/tickets_appended")
-    ok.select(F.lit("TICKET_BOOKED").alias("event"), F.col("ts").alias("timestamp"),
-              F.col("ticket_id").alias("record_id"),
-              F.to_json(F.struct(F.col("ticket_id").alias("ticketId"), F.col("user_id").alias("userId"),
-                                 F.col("from_station_id").alias("from"), F.col("to_station_id").alias("to"),
-                                 F.col("fare").alias("fare"))).alias("data")).write.parquet(f"{out}/events")
+    added = {name: spark.read.parquet(f"{out}/{name}_appended") for name in ("transactions", "bookings", "tickets")}
+    ticket_booked_events(added["tickets"], t.replace(**added)).write.parquet(f"{out}/events")
     return d.drop("payment_method")
 
 
@@ -395,7 +423,6 @@ def recharge_cards(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_folder(spark, "recharge_cards")
     sales.recharge_cards(t).write.parquet(f"{out}/decisions")
     d = spark.read.parquet(f"{out}/decisions")
-    from faregate.functions.ids import assign_ids, max_id
     ok = assign_ids(d.filter("accepted"), F.lit(True), [F.col("ts"), F.col("request_id")],
                     max_id(t.transactions, "transaction_id"), "transaction_id")
     ok.write.parquet(f"{out}/accepted")
@@ -405,8 +432,7 @@ def recharge_cards(spark: SparkSession, folder: str) -> DataFrame:
               ).write.parquet(f"{out}/transactions_appended")
     ok.select(F.col("transaction_id").alias("recharge_id"), "transaction_id", "card_id",
               F.col("ts").alias("recharge_date")).write.parquet(f"{out}/recharges_appended")
-    ok.select("transaction_id", "payment_method", F.lit("Success").alias("status"),
-              F.col("ts").alias("processed_at")).write.parquet(f"{out}/payments_appended")
+    _payment_rows(t, ok).write.parquet(f"{out}/payments_appended")
     last = ok.groupBy("card_id").agg(F.max_by("new_balance", F.struct("ts", "request_id")).alias("_bal"),
                                      F.max("ts").alias("_use"))
     t.cards.join(last, "card_id", "left").select(
@@ -474,23 +500,28 @@ def purge_riders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delete_with_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete the riders created before 2023-02-01 under cascade, set-null and restrict rules."""
+    """Delete the riders created before 2023-02-01 under cascade, set-null and restrict rules; write the tables left."""
     t = _t(spark, folder)
+    out = fresh_folder(spark, "delete_with_constraints")
     riders_ = t.users.filter(F.col("created_at") < F.lit(PURGE_BEFORE).cast("timestamp_ntz")).select("user_id")
-    return maintenance.delete_riders(t, riders_)
+    maintenance.delete_riders(t, riders_).write.parquet(f"{out}/decisions")
+    decisions = spark.read.parquet(f"{out}/decisions")
+    for name, left in maintenance.tables_after_deletion(t, decisions.filter("deleted").select("user_id")).items():
+        left.write.parquet(f"{out}/{name}")
+    return decisions
 
 
 # Plans and the event feed
-def refresh_analytics_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Recompute and atomically publish the three stored views into a fresh folder."""
+def refresh_analytics_views(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Recompute the three stored views and publish them together, where readers of ``output`` find the newest ones."""
     from faregate.plans.views import refresh_views
-    return refresh_views(_t(spark, folder), fresh_folder(spark, "views"))
+    return refresh_views(_t(spark, folder), output or f"{shared_folder(spark)}/faregate/views")
 
 
-def nightly_settlement(spark: SparkSession, folder: str) -> DataFrame:
-    """The seven-stage nightly close, run into a fresh output folder."""
+def nightly_settlement(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The seven-stage nightly close; a run that was cut off goes on where it stopped if given its ``output`` again."""
     from faregate.plans.settlement import run_nightly
-    return run_nightly(_t(spark, folder), fresh_folder(spark, "nightly"), AS_OF)
+    return run_nightly(_t(spark, folder), output or fresh_folder(spark, "nightly"), AS_OF)
 
 
 def to_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -503,33 +534,33 @@ def read_event_feed(spark: SparkSession, folder: str) -> DataFrame:
     return build(_t(spark, folder))
 
 
-def publish_event_feed(spark: SparkSession, folder: str) -> DataFrame:
+def publish_event_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the feed into a sink folder until the sources are read, then return the sink's content."""
     from faregate.streaming.events import publish_event_feed as publish
     from faregate.streaming.events import read_published
-    out = fresh_folder(spark, "event_feed")
+    out = output or fresh_folder(spark, "event_feed")  # given again, the stream goes on from its checkpoint
     writer = publish(spark, _t(spark, folder), folder, f"{out}/sink", f"{out}/checkpoint")
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return read_published(spark, f"{out}/sink")
 
 
-def stream_gate_taps(spark: SparkSession, folder: str) -> DataFrame:
+def stream_gate_taps(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Settle the scanner log as a stream until it is read, then return every tap's decision."""
     from faregate.streaming import taps
     t = _t(spark, folder)
-    out = fresh_folder(spark, "stream_gate_taps")
+    out = output or fresh_folder(spark, "stream_gate_taps")  # given again, the stream goes on from its checkpoint
     query = taps.run_stream(taps.scan_stream(spark, folder), taps.taps_batch(spark, t, f"{out}/state"),
                             f"{out}/checkpoint")
     query.awaitTermination()
     return taps.settled_taps(spark, t, f"{out}/state")
 
 
-def live_station_flow(spark: SparkSession, folder: str) -> DataFrame:
+def live_station_flow(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Per-station entries and exits in 15-minute windows, computed as a stream."""
     from faregate.streaming import taps
     t = _t(spark, folder)
-    out = fresh_folder(spark, "live_station_flow")
+    out = output or fresh_folder(spark, "live_station_flow")  # given again, the stream goes on from its checkpoint
     query = taps.run_stream(taps.scan_stream(spark, folder), taps.flow_batch(spark, f"{out}/state"),
                             f"{out}/checkpoint")
     query.awaitTermination()

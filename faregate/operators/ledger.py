@@ -27,10 +27,6 @@ from faregate.schemas import MONEY
 from faregate.sources.scans import decode_scans
 from faregate.sources.tables import Tables
 
-# Fare versions are broadcast to the fold; a network would need thousands of
-# stations to come near this many rows.
-MAX_BROADCAST_FARES = 20_000_000
-
 CAP_CENTS = 1_000_000          # 10000.00
 MIN_ENTRY_CENTS = 1_000        # 10.00
 RECHARGE_MIN_CENTS = 1_000     # 10.00
@@ -58,10 +54,10 @@ _EPOCH = dt.date(1970, 1, 1)
 
 
 def fare_table(fares: DataFrame) -> dict:
-    """Fare versions keyed by route, newest start first, as (from_day, until_day, cents); size-checked."""
-    n = fares.count()
-    if n > MAX_BROADCAST_FARES:
-        raise ValueError(f"{n} fare versions exceed the broadcast bound of {MAX_BROADCAST_FARES}")
+    """Fare versions keyed by route, newest start first, as (from_day, until_day, cents).
+
+    Their number is bounded by the network's pairs of stations, not by traffic.
+    """
     pdf = fares.filter(F.col("effective_from").isNotNull()).select(
         "source_station_id", "destination_station_id", "fare_id",
         F.unix_date("effective_from").alias("f"), F.unix_date("effective_until").alias("u"),

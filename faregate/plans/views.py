@@ -27,23 +27,21 @@ VIEWS = {
 
 
 def refresh_views(t: Tables, folder: str) -> DataFrame:
-    """Recompute the three views, store each as a new version, publish; returns (view_name, row_count)."""
+    """Recompute the three views into a new version, then publish it whole; returns (view_name, row_count)."""
     spark = t.spark
-    counts = []
+    version = f"{folder}/versions/{uuid.uuid4().hex}"
     for name, build in VIEWS.items():
-        version = f"{folder}/{name}/v-{uuid.uuid4().hex}"
-        build(t).write.mode("errorifexists").parquet(version)
-        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-        write_json_atomically(spark, f"{folder}/{name}/_pointers/{stamp}.json", {"version": version})
-        counts.append(spark.read.parquet(version).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("view_name"), "row_count"))
-    return reduce(DataFrame.unionByName, counts)
-
-
-def read_view(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The current version of a stored view."""
-    names = [n for n in list_names(spark, f"{folder}/{name}/_pointers") if n.endswith(".json")]
-    pointer = read_json(spark, f"{folder}/{name}/_pointers/{names[-1]}") if names else None
-    if pointer is None:
-        raise FileNotFoundError(f"view {name} has never been refreshed in {folder}")
-    return spark.read.parquet(pointer["version"])
+        build(t).write.parquet(f"{version}/{name}")
+    write_json_atomically(spark, f"{folder}/pointers/{time.time_ns():020d}-{uuid.uuid4().hex}.json", {"version": version})
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(f"{version}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("view_name"), "row_count") for name in VIEWS])
+
+
+def read_views(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The current version of all views, from one refresh."""
+    names = [n for n in list_names(spark, f"{folder}/pointers") if n.endswith(".json")]
+    if not names:
+        raise FileNotFoundError(f"no view has been refreshed in {folder}")
+    version = read_json(spark, f"{folder}/pointers/{names[-1]}")["version"]
+    return {name: spark.read.parquet(f"{version}/{name}") for name in VIEWS}

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -70,6 +71,16 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 
+# The network's lines and their stops, which are optional beside the tables above.
+TABLE_SCHEMAS |= {
+    "lines": _schema(
+        ("line_id", LongType()), ("line_name", StringType()), ("line_color", StringType()),
+        ("total_stations", IntegerType()), ("length_km", KM), ("is_active", BooleanType())),
+    "station_lines": _schema(
+        ("station_line_id", LongType()), ("station_id", LongType()), ("line_id", LongType()),
+        ("sequence_order", IntegerType())),
+}
+
 # Enum domains, in declared order.
 JOURNEY_TYPES = ("Ticket", "Card")
 JOURNEY_STATUSES = ("Active", "Completed", "Cancelled")

@@ -48,7 +48,9 @@ def parse_requests(api_requests: DataFrame) -> DataFrame:
     ``to_station_id``, ``amount``, ``card_id``, ``card_given``), ``errors``,
     ``valid`` and ``email_normalized``.
     """
-    body = F.from_json(F.col("body"), "map<string,string>")
+    # Parsed as the only item of a list, so that text after the object makes the body invalid.
+    items = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<map<string,string>>")
+    body = F.when(F.size(items) == 1, F.element_at(items, 1))
     df = api_requests.select(
         "request_id", "ts", "endpoint", "user_id", "body",
         _kind(F.col("endpoint")).alias("kind"),
@@ -82,12 +84,13 @@ def parse_requests(api_requests: DataFrame) -> DataFrame:
         amount_text.alias("_a"),
     )
     amount_dec = F.when(F.col("_a").rlike(_NUMBER), F.expr("try_cast(_a as decimal(38,10))"))
-    card_text = trim_ws(field("cardId"))
+    df = df.withColumn("_card", trim_ws(field("cardId")))
+    card_text = F.col("_card")
     df = df.select(
         "*",
         amount_dec.alias("_amount"),
         _present(field("cardId")).alias("card_given"),
-        F.when(card_text.rlike(r"^[0-9]{1,18}$"), card_text.cast("long")).alias("card_id"),
+        F.when(card_text.rlike(r"^[0-9]{1,19}$"), F.expr("try_cast(_card as bigint)")).alias("card_id"),
     )
 
     is_signup = kind == "signup"

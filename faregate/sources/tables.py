@@ -74,12 +74,13 @@ class SchemaMismatch(ValueError):
 
 
 def verify_schema(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> None:
-    """Compare a file's own schema (read from its footer) with the declared one.
+    """Compare a file's own schema (merged from the footers of all its part files) with the declared one.
 
     A missing column would otherwise read as nulls and a wrong type might be
     widened silently; both fail here before any count is taken.
     """
-    stored = {f.name: f.dataType for f in spark.read.format(fmt).load(table_path(folder, name, fmt)).schema}
+    stored = {f.name: f.dataType for f in spark.read.format(fmt).option("mergeSchema", "true")
+              .load(table_path(folder, name, fmt)).schema}
     for field in TABLE_SCHEMAS[name].fields:
         if field.name not in stored:
             raise SchemaMismatch(f"{name}: column {field.name} is missing")

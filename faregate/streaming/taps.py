@@ -41,12 +41,11 @@ DECISIONS = ledger.DECISION_COLUMNS
 
 
 def scan_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The scanner log in ``folder`` as a stream (one or more ``gate_scans*.parquet`` files)."""
-    reader = (spark.readStream.schema(TABLE_SCHEMAS["gate_scans"])
-              .option("pathGlobFilter", "gate_scans*.parquet"))
+    """The scanner log in ``folder`` as a stream (``gate_scans*.parquet``, files or folders of part files)."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS["gate_scans"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/gate_scans*.parquet")
 
 
 class BatchLog:
@@ -179,7 +178,8 @@ def taps_batch(spark: SparkSession, t: Tables, state: str):
         waiting = rows.filter(~F.col("late") & F.col("reason").isNull())
         if buffer is not None:
             waiting = waiting.unionByName(buffer)
-        seal_before = F.lit(new_max - ALLOWANCE).cast("timestamp_ntz")
+        # Without any event time so far, no tap can be waiting.
+        seal_before = F.lit((new_max or dt.datetime.min + ALLOWANCE) - ALLOWANCE).cast("timestamp_ntz")
         waiting.filter(F.col("ts") >= seal_before).write.parquet(f"{attempt}/buffer")
         sealed = waiting.filter(F.col("ts") < seal_before)
         settled = _settle(t, sealed, _media_state(log))
