@@ -114,7 +114,7 @@ LENGTH_RULES = (
 
 # Primary and unique keys, as column lists per table.
 UNIQUE_KEYS: tuple[tuple[str, tuple[str, ...]], ...] = (
-    *((name, (schema.fields[0].name,)) for name, schema in TABLE_SCHEMAS.items()),
+    *((name, (TABLE_SCHEMAS[name].fields[0].name,)) for name in TABLE_NAMES),
     ("users", ("email",)),
     ("stations", ("station_code",)),
     ("bookings", ("transaction_id",)),
