@@ -1,6 +1,8 @@
 """Near-duplicate embeddings, found by sorting vectors by random hashes and comparing neighbours.
 
-Each pass gives every vector a key of concatenated random hyperplane bits and
+Equal vectors are counted and then stand for one, so a vector that makes up a
+third of all rows costs no more than any other and fills no neighbour's window.
+Each pass gives every distinct vector a key of concatenated random hyperplane bits and
 sorts by it, so that similar vectors tend to stand close together.  Vectors
 are compared with a bounded number of followers in that order, verified
 pairs of all passes are united into groups, and the members of each group
@@ -85,16 +87,17 @@ def _compare_neighbours(similarity: float, neighbours: int):
 
 
 def _count_links(similarity: float):
-    """Links of each member within its tile; a tile's rows stand together in a sorted partition."""
-    def count(sides: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    """Links of each member to other vectors of its tile, copies included; a tile's rows stand together in a sorted partition."""
+    def count(sides: np.ndarray, rows: np.ndarray, copies: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
         found = np.zeros(len(rows), np.int64)
         first, second = np.flatnonzero(sides == 0), np.flatnonzero(sides == 1)
         near = vectors[first] @ vectors[second if len(second) else first].T >= similarity
         if len(second):
-            found[second] = near.sum(axis=0)
-            found[first] = near.sum(axis=1)
+            found[second] = copies[first] @ near
+            found[first] = near @ copies[second]
         else:
-            found[first] = near.sum(axis=1) - near.diagonal()
+            np.fill_diagonal(near, False)
+            found[first] = near @ copies[first]
         return pa.record_batch([pa.array(rows), pa.array(found)], names=["row", "links"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +106,8 @@ def _count_links(similarity: float):
             if not batch.num_rows:
                 continue
             tiles = np.stack([batch.column(c).to_numpy() for c in ("root", "i", "j")], axis=1)
-            fresh = (batch.column("side").to_numpy(), batch.column("row").to_numpy(), _matrix(batch.column("unit")))
+            fresh = (batch.column("side").to_numpy(), batch.column("row").to_numpy(),
+                     batch.column("copies").to_numpy(), _matrix(batch.column("unit")))
             cuts = np.flatnonzero((tiles[1:] != tiles[:-1]).any(axis=1)) + 1
             for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(tiles)]):
                 tile = tuple(tiles[start])
@@ -145,30 +149,33 @@ def embedding_duplicates(vectors: DataFrame, similarity: float = 0.95, passes: i
     spark = vectors.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = vectors.schema["vec_id"].dataType.simpleString()
-    units = stored(vectors.select("vec_id", "embedding").mapInArrow(scale, f"vec_id {kind}, unit binary"), "units") \
-        .withColumn("row", F.monotonically_increasing_id())
-    units = stored(units, "numbered-units")
-    usable = units.where("unit IS NOT NULL").select("row", "unit")
+    units = stored(vectors.select("vec_id", "embedding").mapInArrow(scale, f"vec_id {kind}, unit binary"), "units")
+    distinct = (units.where("unit IS NOT NULL").groupBy("unit").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first"))
+                .withColumn("row", F.monotonically_increasing_id()))
+    distinct = stored(distinct, "distinct-units")
 
-    keyed = usable.mapInArrow(_with_keys(passes, seed), "pass int, key long, row long, unit binary")
+    keyed = distinct.select("row", "unit").mapInArrow(_with_keys(passes, seed), "pass int, key long, row long, unit binary")
     ordered = keyed.repartitionByRange(partitions, "pass", "key", "row").sortWithinPartitions("pass", "key", "row")
     links = stored(ordered.mapInArrow(_compare_neighbours(similarity, neighbours), "a long, b long"), "vector-links")
     groups = stored(connected_components(links).withColumnsRenamed({"node": "row", "component_id": "root"}), "vector-groups")
 
     # Members of a group are dealt into blocks; each pair of blocks is a tile.
     sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / tile).alias("blocks"))
-    members = groups.join(sizes, "root").withColumn("block", F.expr("pmod(xxhash64(row), blocks)")).join(usable, "row")
+    members = groups.join(sizes, "root").withColumn("block", F.expr("pmod(xxhash64(row), blocks)")).join(distinct, "row")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("long") - 1)).alias("other")
-    tiles = members.select("root", "row", "unit", "block", other).select(
+    tiles = members.select("root", "row", "copies", "unit", "block", other).select(
         "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"), "row", "unit")
+        (F.col("block") > F.col("other")).cast("int").alias("side"), "row", "copies", "unit")
     tiles = tiles.repartition(partitions, "root", "i", "j").sortWithinPartitions("root", "i", "j")
-    counts = tiles.mapInArrow(_count_links(similarity), "row long, links long").groupBy("row").agg(F.sum("links").alias("n_links"))
-
-    named = groups.join(units.select("row", "vec_id"), "row")
-    least = named.groupBy("root").agg(F.min("vec_id").alias("component_id"))
-    found = named.select("row", "root").join(least, "root").join(counts, "row").select("row", "component_id", "n_links")
-    whole = units.select("row", "vec_id").join(found, "row", "left")
-    component = F.coalesce("component_id", "vec_id")
-    return whole.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                        component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))
+    counts = tiles.mapInArrow(_count_links(similarity), "row long, links long").groupBy("row").agg(F.sum("links").alias("links"))
+
+    least = groups.join(distinct.select("row", "first"), "row").groupBy("root").agg(F.min("first").alias("least"))
+    found = groups.join(least, "root").join(counts, "row").select("row", "least", "links")
+    # Vectors that stand alone need no join; the others are found by their bytes.
+    linked = distinct.join(found, "row", "left").where("copies > 1 OR links IS NOT NULL").select(
+        "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.when(F.col("links").isNull(), F.col("first")).otherwise(F.col("least")).alias("component_id"))
+    component = F.when(F.col("n_links").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
+    return units.join(linked, "unit", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))
