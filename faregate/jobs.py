@@ -493,10 +493,13 @@ def purge_riders(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     out = fresh_folder(spark, "purge_riders")
     riders_ = t.users.filter(F.col("created_at") < F.lit(PURGE_BEFORE).cast("timestamp_ntz")).select("user_id")
-    removed = maintenance.purge_sets(t, riders_)
+    removed = {}
+    for name, keys in maintenance.purge_sets(t, riders_).items():
+        keys.write.parquet(f"{out}/removed/{name}")
+        removed[name] = spark.read.parquet(f"{out}/removed/{name}")
     for name, df in maintenance.purged_tables(t, removed).items():
         df.write.parquet(f"{out}/{name}")
-    return maintenance.purge_riders(t, PURGE_BEFORE)
+    return maintenance.purge_report(t, removed)
 
 
 def delete_with_constraints(spark: SparkSession, folder: str) -> DataFrame:

@@ -244,11 +244,10 @@ def replay_gate_taps(t: Tables, taps: DataFrame | None = None) -> DataFrame:
 def upsert_card_balances(t: Tables, decisions: DataFrame) -> DataFrame:
     """Merge replayed outcomes into cards: last balance after, last use moved by entries and recharges."""
     cards_taps = decisions.filter(F.col("media_type") == "Card")
-    last_balance = (cards_taps.filter(F.col("balance_after").isNotNull()).groupBy("media_id")
-                    .agg(F.max_by("balance_after", F.struct("ts", "tap_id")).alias("_bal")))
-    last_use = (cards_taps.filter(F.col("accepted") & F.col("action").isin("ENTRY", "RECHARGE"))
-                .groupBy("media_id").agg(F.max("ts").alias("_use")))
-    per_card = last_balance.join(last_use, "media_id", "full").withColumnRenamed("media_id", "card_id")
+    used = F.col("accepted") & F.col("action").isin("ENTRY", "RECHARGE")
+    settled = F.when(F.col("balance_after").isNotNull(), F.struct("ts", "tap_id"))  # rows without an order do not count
+    per_card = cards_taps.groupBy(F.col("media_id").alias("card_id")).agg(
+        F.max_by("balance_after", settled).alias("_bal"), F.max(F.when(used, F.col("ts"))).alias("_use"))
     d = t.cards.join(per_card, "card_id", "left")
     balance = F.coalesce("_bal", "balance")
     last_used = F.greatest("last_used_at", "_use")

@@ -38,6 +38,8 @@ from faregate.sources.scans import with_decoded
 from faregate.sources.tables import Tables
 
 DECISIONS = ledger.DECISION_COLUMNS
+#: Every so many batches, the state of all media is written, not only of those that the batch changed.
+WHOLE_STATE_EVERY = 16
 
 
 def scan_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,13 +60,28 @@ class BatchLog:
     def marker(self, batch_id: int) -> dict | None:
         return read_json(self.spark, f"{self.state}/commits/{batch_id:012d}.json")
 
+    def _names(self) -> list[str]:
+        return [n for n in list_names(self.spark, f"{self.state}/commits") if n.endswith(".json")]
+
+    def _read(self, name: str) -> dict:
+        return read_json(self.spark, f"{self.state}/commits/{name}")
+
     def committed(self) -> list[dict]:
-        names = [n for n in list_names(self.spark, f"{self.state}/commits") if n.endswith(".json")]
-        return [read_json(self.spark, f"{self.state}/commits/{n}") for n in names]
+        """Markers of all batches, for reading the whole result."""
+        return [self._read(name) for name in self._names()]
 
     def last(self) -> dict | None:
-        done = self.committed()
-        return done[-1] if done else None
+        names = self._names()
+        return self._read(names[-1]) if names else None
+
+    def since_whole_state(self) -> list[dict]:
+        """Markers of the newest batches, back to the one that last wrote the state of every medium."""
+        found: list[dict] = []
+        for name in reversed(self._names()):
+            found.append(self._read(name))
+            if found[-1].get("whole_state"):
+                break
+        return found
 
     def commit(self, batch_id: int, payload: dict) -> None:
         write_json_atomically(self.spark, f"{self.state}/commits/{batch_id:012d}.json", payload)
@@ -140,9 +157,11 @@ def station_flow(spark: SparkSession, t: Tables, state: str) -> DataFrame:
 
 
 def _media_state(log: BatchLog) -> DataFrame | None:
-    deltas = log.read("state")
-    if deltas is None:
+    """The state of every medium: at most WHOLE_STATE_EVERY folders are read, however long the stream has run."""
+    paths = [f"{marker['attempt']}/state" for marker in log.since_whole_state()]
+    if not paths:
         return None
+    deltas = log.spark.read.parquet(*paths)
     last = F.max_by(F.struct(*ledger.STATE_COLUMNS), F.col("batch"))
     return deltas.groupBy("media_type", "media_id").agg(last.alias("_s")).select(
         "media_type", "media_id", *[F.col(f"_s.{c}").alias(c) for c in ledger.STATE_COLUMNS])
@@ -182,10 +201,14 @@ def taps_batch(spark: SparkSession, t: Tables, state: str):
         seal_before = F.lit((new_max or dt.datetime.min + ALLOWANCE) - ALLOWANCE).cast("timestamp_ntz")
         waiting.filter(F.col("ts") >= seal_before).write.parquet(f"{attempt}/buffer")
         sealed = waiting.filter(F.col("ts") < seal_before)
-        settled = _settle(t, sealed, _media_state(log))
-        settled.write.parquet(f"{attempt}/settled")
+        before = _media_state(log)
+        _settle(t, sealed, before).write.parquet(f"{attempt}/settled")
         settled = spark.read.parquet(f"{attempt}/settled")
-        ledger.final_state(settled).withColumn("batch", F.lit(batch_id)).write.parquet(f"{attempt}/state")
+        state_now = ledger.final_state(settled)
+        whole = before is None or len(log.since_whole_state()) >= WHOLE_STATE_EVERY
+        if whole and before is not None:
+            state_now = state_now.unionByName(before.join(state_now, ["media_type", "media_id"], "left_anti"))
+        state_now.withColumn("batch", F.lit(batch_id)).write.parquet(f"{attempt}/state")
         decisions = reduce(DataFrame.unionByName, [
             settled.select(*DECISIONS),
             _refused(undecoded, F.col("reason")),
@@ -193,7 +216,7 @@ def taps_batch(spark: SparkSession, t: Tables, state: str):
         ])
         decisions.write.parquet(f"{attempt}/decisions")
         log.commit(batch_id, {"attempt": attempt, "parts": ["decisions", "state", "boundary", "buffer"],
-                              "max_ts": new_max.isoformat() if new_max else None,
+                              "max_ts": new_max.isoformat() if new_max else None, "whole_state": whole,
                               "late": rows.filter("late").count()})
     return run
 

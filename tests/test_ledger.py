@@ -124,7 +124,8 @@ def test_replay_matches_sequential_model(spark, which):
     assert not bad, bad[:5]
 
 
-def test_stream_equals_replay_of_timely_taps_after_restart(spark):
+def test_stream_equals_replay_of_timely_taps_after_restart(spark, monkeypatch):
+    monkeypatch.setattr(taps, "WHOLE_STATE_EVERY", 2)
     folder = table_dir("sf0.001")
     t = load_tables(spark, folder)
     work = tempfile.mkdtemp(prefix="stream-test-")
@@ -156,6 +157,8 @@ def test_stream_equals_replay_of_timely_taps_after_restart(spark):
     late = set(got) - set(expected)
     assert all(got[k][0] == "LATE" for k in late)
     assert {k: got[k] for k in expected} == expected
+    log = taps.BatchLog(spark, state)
+    assert len(log.committed()) >= 4 and len(log.since_whole_state()) <= 2
 
 
 def test_station_flow_stream_equals_batch_counts(spark):

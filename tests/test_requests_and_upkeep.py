@@ -92,10 +92,12 @@ def test_email_backfill_owner_rule(spark):
 def test_purge_twice_removes_nothing_more(spark):
     t = load_tables(spark, table_dir("sf0.01"))
     before = dt.datetime(2023, 2, 1)
-    first = {r.table_name: r.rows_removed for r in maintenance.purge_riders(t, before).collect()}
-    riders = t.users.filter(F.col("created_at") < F.lit(before)).select("user_id")
-    after = t.replace(**maintenance.purged_tables(t, maintenance.purge_sets(t, riders)))
-    second = {r.table_name: r.rows_removed for r in maintenance.purge_riders(after, before).collect()}
+
+    def removed(tables):
+        return maintenance.purge_sets(tables, tables.users.filter(F.col("created_at") < F.lit(before)).select("user_id"))
+    first = {r.table_name: r.rows_removed for r in maintenance.purge_report(t, removed(t)).collect()}
+    after = t.replace(**maintenance.purged_tables(t, removed(t)))
+    second = {r.table_name: r.rows_removed for r in maintenance.purge_report(after, removed(after)).collect()}
     assert sum(first.values()) > 0 and set(second.values()) == {0}
     orphan_journeys = after.journeys.join(after.tickets, "ticket_id", "left_anti").filter(
         F.col("ticket_id").isNotNull()).join(t.journeys.join(t.tickets, "ticket_id", "left_anti"), "journey_id",
