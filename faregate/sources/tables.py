@@ -58,6 +58,22 @@ class Tables:
         merged = {**self._frames, **frames}
         return Tables(self.spark, self.folder, self.fmt, merged)
 
+    def for_card(self, card_id: int) -> "Tables":
+        """The bundle with one card's rows only: a card query on it filters in the scan, before any sort or join."""
+        own = F.col("card_id") == card_id
+        return self.replace(**{name: self[name].filter(own) for name in ("cards", "recharges", "journeys")})
+
+    def for_rider(self, user_id: int) -> "Tables":
+        """The bundle with one rider's rows only, for any rider query: accounts, cards, payments, bookings and journeys."""
+        own = {name: self[name].filter(F.col("user_id") == user_id) for name in ("users", "cards", "transactions")}
+        for name in ("bookings", "recharges", "payments"):
+            own[name] = self[name].join(own["transactions"].select("transaction_id"), "transaction_id", "left_semi")
+        own["tickets"] = self.tickets.join(own["bookings"].select("booking_id"), "booking_id", "left_semi")
+        by_card = self.journeys.join(own["cards"].select("card_id"), "card_id", "left_semi")
+        by_ticket = self.journeys.filter("card_id IS NULL").join(own["tickets"].select("ticket_id"), "ticket_id", "left_semi")
+        own["journeys"] = by_card.select(self.journeys.columns).unionByName(by_ticket)
+        return self.replace(**own)
+
     def register_views(self, names: tuple[str, ...] = TABLE_NAMES) -> None:
         """Register each table as a temporary view for SQL use."""
         for name in names:
