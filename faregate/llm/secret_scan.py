@@ -20,12 +20,18 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
-#: Character classes of candidate strings, with the window in characters and the entropy in bits that a window must reach.
-CLASSES = ((r"[0-9A-Fa-f]{20,}", 20, 3.0), (r"[A-Za-z0-9+/_=-]{24,}", 24, 4.1))
-
-#: Strings of high entropy that are no secrets: UUIDs, runs of digits, slugs and paths of plain words, and sample values.
-ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^[0-9+/_=-]+$",
-           r"^[/_=-]*([A-Z]?[a-z]+[/_=-]+)*[A-Z]?[a-z]+[/_=-]*$", r"(?i)example|placeholder|0123456789|abcdefghij")
+#: Character classes of candidate strings, with the window in characters and the entropy in bits that a window must reach:
+#: hexadecimal digits, letters with digits, and base64.  99 in 100 random strings of a class that fill one window reach its limit.
+CLASSES = ((r"[0-9A-Fa-f]{20,}", 20, 2.85), (r"[A-Za-z0-9]{16,}", 16, 3.1), (r"[A-Za-z0-9+/_-]{24,}={0,2}", 24, 3.8))
+
+#: A name in plain words, such as a slug, a path or an identifier; short limits of entropy cannot tell these from secrets.
+_WORDS = (r"^[+/_=-]*(?:(?:(?:[A-Z]*+[a-z]{2,}+|As|At|By|If|In|Is|No|Of|On|Or|To)++[0-9]{0,4}|[a-z][0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]+)"
+          r"(?:[+/_=-]+|$))++$")
+
+#: Strings of high entropy that are no secrets: UUIDs, runs of digits, plain words, and sample values.  Except for the
+#: ending that marks sample keys, each rule covers the whole string, so that a secret beside a sample word is still found.
+ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^[0-9+/_=-]+$", _WORDS, r"EXAMPLE(KEY)?$",
+           r"^(?i:example|placeholder|0123456789|abcdefghij(klmnopqrstuvwxyz)?|abcdef|[+/_=-])+$")
 
 _SPAN = "array<struct<start:int,rank:int,stop:int>>"
 
