@@ -23,7 +23,7 @@ class UnigramCounter:
 
     Ties go as in unigram tokenizers: of splits with the same score, the one
     whose last piece starts first wins.  A character that is no piece costs
-    the lowest score less a penalty, and neighbours of that kind count as one piece.
+    the lowest score less a penalty, and counts as one piece for each of its UTF-8 bytes.
     """
 
     def __init__(self, vocabulary: list[tuple[str, float]]):
@@ -40,7 +40,7 @@ class UnigramCounter:
         ending: list[list[tuple[int, float]]] = [[] for _ in range(size)]
         for end, match in self.matches.iter(word):  # longest first for each end
             ending[end].append(match)
-        scores, pieces, unknown = [0.0] * (size + 1), [0] * (size + 1), [False] * (size + 1)
+        scores, pieces = [0.0] * (size + 1), [0] * (size + 1)
         for end, found in enumerate(ending, 1):
             best = None
             for length, score in found:
@@ -50,8 +50,7 @@ class UnigramCounter:
             if not found or found[-1][0] > 1:
                 total = self.unknown + scores[end - 1]
                 if best is None or total > best:
-                    scores[end], unknown[end] = total, True
-                    pieces[end] = pieces[end - 1] + (not unknown[end - 1])
+                    scores[end], pieces[end] = total, pieces[end - 1] + len(word[end - 1].encode())
                     continue
             scores[end], pieces[end] = best, pieces[start] + 1
         return pieces[size]
@@ -65,7 +64,8 @@ def load_vocabulary(path: str) -> list[tuple[str, float]]:
 
     The file lists its pieces from the most to the least frequent but holds
     no probabilities, so the piece at place r gets one in proportion to
-    1 / (r + 1).  Control, unknown and byte pieces are left out.
+    1 / (r + 1).  Control and unknown pieces are left out, and so are byte
+    pieces, which only stand for characters that are no piece.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())
