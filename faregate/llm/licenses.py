@@ -33,8 +33,17 @@ class LicenseIndex:
     def __init__(self, templates: dict[str, str]):
         self.names = list(templates)
         self.vocabulary: dict[bytes, int] = {}
-        self.templates = [[self.vocabulary.setdefault(word, len(self.vocabulary) + 1) for word in plain_words(text)]
-                          for text in templates.values()]
+        self.templates: list[list[int]] = []
+        self.exact: list[list[tuple[int, list[int]]]] = []  # places and words of the parts in square brackets
+        for text in templates.values():
+            words, exact = [], []
+            for number, part in enumerate(regex.split(r"[\[\]]", text)):
+                ids = [self.vocabulary.setdefault(word, len(self.vocabulary) + 1) for word in plain_words(part)]
+                if number % 2:
+                    exact.append((len(words), ids))
+                words += ids
+            self.templates.append(words)
+            self.exact.append(exact)
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for number, words in enumerate(self.templates):
             for place, gram in self.winnow(np.array(words, np.int64)):
@@ -62,6 +71,14 @@ class LicenseIndex:
         chosen = chosen[known[chosen]]
         return list(zip(chosen.tolist(), hashes[chosen].tolist()))
 
+    @staticmethod
+    def stands_at(words: list[int], part: list[int], place: int) -> tuple[int, int] | None:
+        """Start and end of a run of words in a text, the nearest within BAND words of a place."""
+        for start in sorted(range(max(0, place - BAND), place + BAND + 1), key=lambda at: abs(at - place)):
+            if words[start:start + len(part)] == part:
+                return start, start + len(part)
+        return None
+
     def find(self, text: str | None) -> list[tuple[str, float, int, int, int]]:
         """``(name, coverage, matched words, start, end)`` of each notice, the best one where several overlap."""
         words = plain_words(text) if text else []
@@ -73,15 +90,18 @@ class LicenseIndex:
                 hits[number].add(place - at)
         if not hits:
             return []
-        found = []
+        found, plain = [], ids.tolist()
         for number, offsets in hits.items():
             template, reached = self.templates[number], None
             for offset in sorted(offsets):
                 if reached is not None and offset <= reached + BAND:
                     continue  # the band around an earlier offset covers it
                 reached = offset
+                exact = [self.stands_at(plain, part, place + offset) for place, part in self.exact[number]]
+                if None in exact:
+                    continue
                 matched, first, last = align(template, ids, offset)
-                if matched >= MIN_COVERAGE * len(template):
+                if matched >= MIN_COVERAGE * len(template) and all(first <= a and b <= last + 1 for a, b in exact):
                     found.append((matched / len(template), matched, self.names[number], first, last))
         spans = [m.span() for m in _WORD.finditer(text)] if found else []
         taken: list[tuple[int, int]] = []
@@ -121,7 +141,8 @@ def license_notices(docs: DataFrame, templates: dict[str, str]) -> DataFrame:
     """``doc_id, license, coverage, matched_words, start, stop`` with one row per notice in a document.
 
     ``coverage`` is the share of the template's words that the text holds in
-    order, at least MIN_COVERAGE; ``start`` and ``stop`` are code points with
+    order, at least MIN_COVERAGE, and its words in square brackets must stand
+    in the text unchanged; ``start`` and ``stop`` are code points with
     an exclusive end.  Where notices overlap, the one with most matched words
     is reported.  Null and empty texts have none.  The templates go to every
     task, so they must stay few and short.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faregate.llm import (bpe, embedding_dedup, exact_dedup, licenses, maxent, packing, quality, secret_scan, simhash,
                           unigram)
-from faregate.llm.license_texts import LICENSES
+from faregate.llm.license_texts import LICENSES, NOTICES
 from faregate.llm.texts import read_llm_table
 
 
@@ -75,4 +75,4 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in documents, with how much of each wording is there and where."""
-    return licenses.license_notices(read_llm_table(spark, folder, "documents"), LICENSES)
+    return licenses.license_notices(read_llm_table(spark, folder, "documents"), LICENSES | NOTICES)
