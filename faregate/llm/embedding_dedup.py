@@ -11,6 +11,7 @@ are then compared with one another to count their links.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,11 +23,27 @@ from faregate.llm.components import connected_components
 from faregate.llm.texts import stored
 
 KEY_BITS = 62
-PASSES = 10
+PASSES = 10  # at least
+RECALL = 0.99
 NEIGHBOURS = 12
 TILE = 2_000
 
 
+def passes_needed(vectors: int, similarity: float, neighbours: int = NEIGHBOURS) -> int:
+    """Passes that bring together RECALL of the lone pairs at ``similarity`` among so many distinct vectors.
+
+    Among evenly spread vectors, a pair stands within ``neighbours`` rows once
+    its keys share about the first log2(vectors / neighbours) bits, and each
+    random hyperplane leaves a pair on one side with a chance of 1 - angle / pi.
+    Half a bit is added, as some pairs that share these bits stand further apart.
+    """
+    if vectors <= neighbours or similarity >= 1:
+        return PASSES
+    same_side = 1 - math.acos(similarity) / math.pi
+    met = same_side ** (math.log2(vectors / neighbours) + 0.5)
+    return max(PASSES, math.ceil(math.log(1 - RECALL) / math.log1p(-met)))
+
+
 def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The usable vectors scaled to length one, in double precision, and their rows.
 
@@ -121,7 +138,7 @@ def _count_links(similarity: float):
     return run
 
 
-def embedding_duplicates(vectors: DataFrame, similarity: float = 0.95, passes: int = PASSES,
+def embedding_duplicates(vectors: DataFrame, similarity: float = 0.95, passes: int | None = None,
                          neighbours: int = NEIGHBOURS, tile: int = TILE, seed: int = 7) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` with one row per input row.
 
@@ -130,7 +147,8 @@ def embedding_duplicates(vectors: DataFrame, similarity: float = 0.95, passes: i
     copies of it included; ``component_id`` is the group's smallest
     ``vec_id``, and the row with that id is kept.  Each pair reported is
     exact; a pair can only be missed if no pass and no chain of other links
-    brings its group together.
+    brings its group together.  Unless ``passes`` is given, it grows with the
+    number of distinct vectors (see :func:`passes_needed`).
 
     Vectors that are null, empty or zero, or that hold null or non-finite
     components, link with nothing and are kept.  A null ``vec_id`` can be
@@ -153,6 +171,8 @@ def embedding_duplicates(vectors: DataFrame, similarity: float = 0.95, passes: i
     distinct = (units.where("unit IS NOT NULL").groupBy("unit").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first"))
                 .withColumn("row", F.monotonically_increasing_id()))
     distinct = stored(distinct, "distinct-units")
+    if passes is None:
+        passes = passes_needed(distinct.count(), similarity, neighbours)
 
     keyed = distinct.select("row", "unit").mapInArrow(_with_keys(passes, seed), "pass int, key long, row long, unit binary")
     ordered = keyed.repartitionByRange(partitions, "pass", "key", "row").sortWithinPartitions("pass", "key", "row")
