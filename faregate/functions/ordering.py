@@ -14,10 +14,11 @@ limits every key to k rows on the map side before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -26,37 +27,29 @@ _PART = "_pos_part"
 _LOCAL = "_pos_local"
 
 
-def _same(a: tuple, b: tuple) -> bool:
-    return all((x == y) or (pd.isna(x) and pd.isna(y)) for x, y in zip(a, b))
+def _changes(column: pa.Array) -> np.ndarray:
+    """Whether each value but the first differs from the one before it; nulls are equal."""
+    before, after = column.slice(0, len(column) - 1), column.slice(1)
+    differ = pc.or_(pc.fill_null(pc.not_equal(before, after), False), pc.xor(before.is_null(), after.is_null()))
+    return differ.to_numpy(zero_copy_only=False)
 
 
 def _local_counts(keys: list[str]):
-    """Running count of rows per key group over a partition's sorted batches."""
-    def run(batches):
-        prev_last = None
-        carry = 0
-        for pdf in batches:
-            m = len(pdf)
-            if m == 0:
+    """Running count of rows per key group over a partition's sorted batches; the other columns pass through as they are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, carry = None, 0
+        for batch in batches:
+            size = batch.num_rows
+            if not size:
                 continue
-            if keys:
-                changed = np.zeros(m, dtype=bool)
-                for k in keys:
-                    col = pdf[k]
-                    prev = col.shift(1)
-                    same = (col == prev) | (col.isna() & prev.isna())
-                    changed |= ~same.to_numpy(dtype=bool)
-                first = tuple(pdf[keys].iloc[0])
-                changed[0] = not (prev_last is not None and _same(first, prev_last))
-                gid = np.cumsum(changed)
-                local = pd.Series(np.ones(m, dtype=np.int64)).groupby(gid).cumsum().to_numpy()
-                if not changed[0]:
-                    local[gid == 0] += carry
-                prev_last = tuple(pdf[keys].iloc[-1])
-            else:
-                local = np.arange(carry + 1, carry + m + 1, dtype=np.int64)
-            carry = int(local[-1])
-            yield pdf.assign(**{_LOCAL: local})
+            columns = [batch.column(key) for key in keys]
+            changed = np.concatenate([[False], np.logical_or.reduce([_changes(column) for column in columns])])
+            starts = np.maximum.accumulate(np.where(changed, np.arange(size), 0))
+            local = np.arange(1, size + 1) - starts
+            if last == [column[0].as_py() for column in columns]:
+                local[starts == 0] += carry
+            last, carry = [column[size - 1].as_py() for column in columns], int(local[-1])
+            yield batch.append_column(_LOCAL, pa.array(local, pa.int64()))
     return run
 
 
@@ -78,7 +71,7 @@ def with_position(df: DataFrame, order: Sequence[Column], keys: Sequence[str] =
               .withColumn(_PART, F.spark_partition_id()))
     schema = StructType(ranged.schema.fields + [StructField(_LOCAL, LongType())])
     if keys:
-        numbered = ranged.mapInPandas(_local_counts(keys), schema)
+        numbered = ranged.mapInArrow(_local_counts(keys), schema)
     else:  # the low 33 bits of the id are the row's place in its partition
         numbered = ranged.withColumn(_LOCAL, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1)
     per_part = ranged.groupBy(_PART, *keys).agg(F.count(F.lit(1)).alias("_pos_n"))
