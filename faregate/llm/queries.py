@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.llm import (bpe, embedding_dedup, exact_dedup, licenses, maxent, merkle, packing, quality, secret_scan,
-                          simhash, unigram)
+                          simhash, unigram, url_filter)
 from faregate.llm.license_texts import LICENSES, NOTICES
 from faregate.llm.texts import read_llm_table
 
@@ -94,3 +94,14 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     found = rows.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                         merkle.folded_root(F.coalesce("changed", "leaf"), F.col("path")).alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+#: Which hosts and paths to take pages from; the character models judge the rest.
+URL_RULES = (url_filter.Rule(True, "org"), url_filter.Rule(False, "example.org", "/es/"), url_filter.Rule(False, "example.org", "/en/1"),
+             url_filter.Rule(True, "com", "/fr/"), url_filter.Rule(False, "com", "/de/"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block each page, by the rules for its host and path or else by how its URL reads."""
+    judged = url_filter.judge_urls(read_llm_table(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", F.when(F.col("accepted"), "allow").otherwise("block").alias("verdict"), "score")
