@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import os
-import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.llm import (bpe, embedding_dedup, exact_dedup, licenses, maxent, merkle, packing, quality, secret_scan,
-                          simhash, unigram, url_filter)
+from faregate.llm import (bpe, embedding_dedup, exact_dedup, licenses, maxent, packing, quality, secret_scan, simhash,
+                          unigram, url_filter)
 from faregate.llm.license_texts import LICENSES, NOTICES
 from faregate.llm.texts import read_llm_table
 
@@ -79,23 +78,6 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.license_notices(read_llm_table(spark, folder, "documents"), LICENSES | NOTICES)
 
 
-def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in the dataset's Merkle tree, and whether a changed letter case is noticed.
-
-    Of every fifth document or so, chosen by a checksum of its id, the text is
-    lower-cased before it is checked against the stored path.
-    """
-    docs = read_llm_table(spark, folder, "documents")
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    chosen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    changed = F.when(chosen, merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), lower))
-    rows = merkle.dataset_manifest(docs, extra={"changed": changed})
-    siblings = F.array_join(F.transform("path", lambda side: F.concat(side["before"], side["after"])), "")
-    found = rows.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
-                        merkle.folded_root(F.coalesce("changed", "leaf"), F.col("path")).alias("folded_root"))
-    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
-
-
 #: Which hosts and paths to take pages from; the character models judge the rest.
 URL_RULES = (url_filter.Rule(True, "org"), url_filter.Rule(False, "example.org", "/es/"), url_filter.Rule(False, "example.org", "/en/1"),
              url_filter.Rule(True, "com", "/fr/"), url_filter.Rule(False, "com", "/de/"))
