@@ -7,12 +7,17 @@ sorts by it, so that similar vectors tend to stand close together.  Vectors
 are compared with a bounded number of followers in that order, verified
 pairs of all passes are united into groups, and the members of each group
 are then compared with one another to count their links.
+
+How many passes that takes depends on how the vectors lie, so it is measured:
+made-up twins of some vectors, just similar enough to be linked, take part in
+the passes, and passes are added until enough twins are found.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +29,9 @@ from faregate.llm.texts import stored
 
 KEY_BITS = 62
 PASSES = 10  # at least
+MOST_PASSES = 150  # vectors in dense groups can hide twins from each other for good; the group is found all the same
 RECALL = 0.99
+TWINS = 1_000  # about
 NEIGHBOURS = 12
 TILE = 2_000
 
@@ -64,14 +71,30 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist())).reshape(len(column), -1)
 
 
-def _with_keys(passes: int, seed: int):
+def _twins(similarity: float, seed: int):
+    """A made-up vector for each row, at a cosine just above ``similarity`` in a random direction; its row is -1 - the row's."""
+    cosine = similarity + (1 - similarity) / 50
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, twins = batch.column("row").to_numpy(), []
+            for row, unit in zip(rows.tolist(), batch.column("unit").to_pylist()):
+                unit = np.frombuffer(unit)
+                aside = np.random.default_rng([seed, row]).standard_normal(len(unit))
+                aside -= aside @ unit * unit
+                twins.append((cosine * unit + np.sqrt(1 - cosine ** 2) * aside / (np.linalg.norm(aside) or 1.0)).tobytes())
+            yield pa.record_batch([pa.array(-1 - rows), pa.array(twins, pa.binary())], names=["row", "unit"])
+    return run
+
+
+def _with_keys(passes: range, seed: int):
     """Rows ``pass, key, row, unit`` of each vector: one per pass, with the bits of its random hyperplanes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2_000):
                 part = batch.slice(at, 2_000)
                 vectors = _matrix(part.column("unit"))
-                for number in range(passes):
+                for number in passes:
                     planes = np.random.default_rng([seed, number]).standard_normal((vectors.shape[1], KEY_BITS))
                     keys = (vectors @ planes > 0) @ (1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64))
                     yield pa.record_batch([pa.array(np.full(len(keys), number, np.int32)), pa.array(keys),
@@ -138,6 +161,28 @@ def _count_links(similarity: float):
     return run
 
 
+def _linked(units: DataFrame, count: int, similarity: float, passes: int | None, neighbours: int, partitions: int, seed: int) -> DataFrame:
+    """Verified pairs ``a, b`` of rows from as many passes as given, or else as the twins ask for."""
+    twins = None
+    if passes is None:
+        chosen = units.where(F.expr(f"pmod(xxhash64(row), {max(1, count // TWINS)}) = 0"))
+        twins = stored(chosen.mapInArrow(_twins(similarity, seed), "row long, unit binary"), "vector-twins")
+    rows, every = (units if twins is None else units.unionByName(twins)), twins.count() if twins is not None else 0
+    done, goal, share, found = 0, passes or passes_needed(count, similarity, neighbours), 0.0, []
+    while done < goal:
+        keyed = rows.mapInArrow(_with_keys(range(done, goal), seed), "pass int, key long, row long, unit binary")
+        ordered = keyed.repartitionByRange(partitions, "pass", "key", "row").sortWithinPartitions("pass", "key", "row")
+        found.append(stored(ordered.mapInArrow(_compare_neighbours(similarity, neighbours), "a long, b long"), "vector-links"))
+        done, links = goal, reduce(DataFrame.union, found)
+        if every:
+            met = links.where("a + b = -1").select(F.least("a", "b")).distinct().count()
+            before, share = share, met / every
+            if share < RECALL and (before == 0 or share > before + (1 - before) / 20):
+                more = math.log(1 - RECALL) / math.log1p(-min(max(share, 0.1), RECALL))  # if all twins were equally hard to find
+                goal = min(MOST_PASSES, math.ceil(done * min(3.0, max(1.3, more))))
+    return links.where("a >= 0 AND b >= 0")
+
+
 def embedding_duplicates(vectors: DataFrame, similarity: float = 0.95, passes: int | None = None,
                          neighbours: int = NEIGHBOURS, tile: int = TILE, seed: int = 7) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` with one row per input row.
@@ -147,8 +192,9 @@ def embedding_duplicates(vectors: DataFrame, similarity: float = 0.95, passes: i
     copies of it included; ``component_id`` is the group's smallest
     ``vec_id``, and the row with that id is kept.  Each pair reported is
     exact; a pair can only be missed if no pass and no chain of other links
-    brings its group together.  Unless ``passes`` is given, it grows with the
-    number of distinct vectors (see :func:`passes_needed`).
+    brings its group together.  Unless ``passes`` is given, it starts from the
+    number of distinct vectors (see :func:`passes_needed`) and grows until
+    RECALL of the made-up twins are found, or more passes find hardly more.
 
     Vectors that are null, empty or zero, or that hold null or non-finite
     components, link with nothing and are kept.  A null ``vec_id`` can be
@@ -171,12 +217,8 @@ def embedding_duplicates(vectors: DataFrame, similarity: float = 0.95, passes: i
     distinct = (units.where("unit IS NOT NULL").groupBy("unit").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first"))
                 .withColumn("row", F.monotonically_increasing_id()))
     distinct = stored(distinct, "distinct-units")
-    if passes is None:
-        passes = passes_needed(distinct.count(), similarity, neighbours)
-
-    keyed = distinct.select("row", "unit").mapInArrow(_with_keys(passes, seed), "pass int, key long, row long, unit binary")
-    ordered = keyed.repartitionByRange(partitions, "pass", "key", "row").sortWithinPartitions("pass", "key", "row")
-    links = stored(ordered.mapInArrow(_compare_neighbours(similarity, neighbours), "a long, b long"), "vector-links")
+    count = distinct.count()
+    links = _linked(distinct.select("row", "unit"), count, similarity, passes, neighbours, partitions, seed)
     groups = stored(connected_components(links).withColumnsRenamed({"node": "row", "component_id": "root"}), "vector-groups")
 
     # Members of a group are dealt into blocks; each pair of blocks is a tile.
