@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Iterator
 from functools import lru_cache
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from faregate.llm.packing import byte_characters
-from faregate.llm.texts import WordMemory, text_rows
+from faregate.llm.texts import text_rows
 
 #: White space as the tokenizer's pattern understands it.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -52,19 +53,29 @@ class SpeculativeBpe:
         self.limit = limit
 
     def merge(self, word: bytes) -> list[int]:
-        """Token ids of a word by exact merging, the lowest-ranked leftmost pair first."""
+        """Token ids of a word by exact merging, the lowest-ranked leftmost pair first.
+
+        Pairs wait in a heap and tokens know their neighbours, so the time hardly grows faster than the word.
+        """
         parts = [self.ids[word[i:i + 1]] for i in range(len(word))]
-        rank, none = self.merges.get, 1 << 62  # a merge is its rank and, in the low 32 bits, its result
-        ranks = [rank(pair, none) for pair in zip(parts, parts[1:])]
-        while ranks and (least := min(ranks)) < none:
-            at = ranks.index(least)
-            parts[at:at + 2] = [least & 0xFFFFFFFF]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank((parts[at - 1], parts[at]), none)
-            if at < len(ranks):
-                ranks[at] = rank((parts[at], parts[at + 1]), none)
-        return parts
+        rank, end = self.merges.get, len(parts)  # a merge is its rank and, in the low 32 bits, its result
+        waiting = [(merge, at) for at, pair in enumerate(zip(parts, parts[1:])) if (merge := rank(pair)) is not None]
+        heapq.heapify(waiting)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        while waiting:
+            merge, at = heapq.heappop(waiting)
+            right = after[at]
+            if right >= end or rank((parts[at], parts[right])) != merge:
+                continue  # one of the two has been merged with another since
+            parts[at], parts[right] = merge & 0xFFFFFFFF, -1
+            after[at] = following = after[right]
+            if following < end:
+                before[following] = at
+                if (merge := rank((parts[at], parts[following]))) is not None:
+                    heapq.heappush(waiting, (merge, at))
+            if (left := before[at]) >= 0 and (merge := rank((parts[left], parts[at]))) is not None:
+                heapq.heappush(waiting, (merge, left))
+        return [part for part in parts if part >= 0]
 
     def propose(self, word: bytes) -> list[int]:
         """Token ids by greedy longest match."""
@@ -141,8 +152,9 @@ def speculative_bpe(path: str) -> SpeculativeBpe:
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id, ids`` with one row per document; ``ids`` holds little-endian unsigned 32-bit numbers.
 
-    A null or empty text has no ids.  ``tokenizer`` is the path of a
-    byte-level BPE file that every executor can read.
+    A null or empty text has no ids.  Repeated rows appear as often as they
+    came, an empty table gives no rows, and other columns are ignored.
+    ``tokenizer`` is the path of a byte-level BPE file that every executor can read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = speculative_bpe(tokenizer)

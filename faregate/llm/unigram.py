@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -12,9 +13,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from faregate.llm.texts import WordMemory, split_words, text_rows
+from faregate.llm.texts import WordMemory, text_rows
 
-WORD_START = "▁"
+WORD_START = "▁"  # stands for a space as well
+#: Parts of a text that no piece reaches across: spaces with the word after them, and each tab or new line.
+SEGMENTS = re.compile(f"{WORD_START}+[^{WORD_START}\\t-\\f]*|[^{WORD_START}\\t-\\f]+|[\\t-\\f]")
 UNKNOWN_PENALTY = 10.0
 
 
@@ -32,7 +35,7 @@ class UnigramCounter:
             self.matches.add_word(piece, (len(piece), score))
         self.matches.make_automaton()
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
-        self.by_word = WordMemory(lambda word: self.count(WORD_START + word.decode()))
+        self.by_segment = WordMemory(self.count)
 
     def count(self, word: str) -> int:
         """Pieces of the best split; the score and the number of pieces are all that is carried along."""
@@ -56,7 +59,10 @@ class UnigramCounter:
         return pieces[size]
 
     def count_text(self, text: str | None) -> int:
-        return sum(map(self.by_word.__getitem__, split_words(text)))
+        """Pieces of a whole text, white space included; a mark of a word's start is put before it."""
+        if not text:
+            return 0
+        return sum(map(self.by_segment.__getitem__, SEGMENTS.findall(WORD_START + text.replace(" ", WORD_START))))
 
 
 def load_vocabulary(path: str) -> list[tuple[str, float]]:
@@ -83,9 +89,12 @@ def unigram_counter(path: str) -> UnigramCounter:
 def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, n_tokens`` with one row per document.
 
-    Words end at ASCII white space, and each starts with the word-start mark.
-    A null or empty text has no tokens.  ``vocabulary`` is the path of a
-    sentencepiece file that every executor can read.
+    White space counts: spaces belong to the word after them or to pieces of
+    several spaces, and each tab or new line is a byte of its own.
+    A null or empty text has no tokens.  Repeated rows appear as often as
+    they came, an empty table gives no rows, and other columns are ignored.
+    ``vocabulary`` is the path of a sentencepiece file that every executor
+    can read.  Its pieces must have spaces only at their start.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = unigram_counter(vocabulary).count_text
