@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
 from faregate import jobs
+from faregate.schemas import TABLE_NAMES
 from faregate.functions.text import normalize_email
 from faregate.sources.requests import parse_requests
 from faregate.sources.tables import SchemaMismatch, load_tables, verify_schema
 
 
+def _copy_tables(source, folder, without):
+    """A new folder with all tables but some; the source may be read-only."""
+    folder.mkdir()
+    for name in set(TABLE_NAMES) - set(without):
+        shutil.copyfile(f"{source}/{name}.parquet", folder / f"{name}.parquet")
+
+
 @pytest.mark.parametrize("job", [jobs.stream_gate_taps, jobs.live_station_flow, jobs.publish_event_feed])
 def test_streams_read_folders_like_files(spark, tmp_path, job):
     source, split = table_dir("sf0.001"), tmp_path / "tables"
-    shutil.copytree(source, split)
-    for name in ("gate_scans", "users", "tickets", "cards", "recharges", "journeys"):
-        (split / f"{name}.parquet").unlink()
+    folders = ("gate_scans", "users", "tickets", "cards", "recharges", "journeys")
+    _copy_tables(source, split, folders)
+    for name in folders:
         spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{split}/{name}.parquet")
     want = job(spark, source).count()
     assert want > 0
@@ -26,8 +34,7 @@ def test_streams_read_folders_like_files(spark, tmp_path, job):
 
 def test_an_empty_scan_log_gives_no_decisions(spark, tmp_path):
     folder = tmp_path / "tables"
-    shutil.copytree(table_dir("sf0.001"), folder)
-    (folder / "gate_scans.parquet").unlink()
+    _copy_tables(table_dir("sf0.001"), folder, ("gate_scans",))
     load_tables(spark, table_dir("sf0.001")).gate_scans.limit(0).write.parquet(f"{folder}/gate_scans.parquet")
     assert jobs.stream_gate_taps(spark, str(folder)).count() == 0
 
