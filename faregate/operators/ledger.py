@@ -2,55 +2,35 @@
 
 Each medium (a card or a ticket) is a key; its taps apply in ``(ts, tap_id)``
 order, each against the state the earlier ones left: balance, open journey,
-ticket use.  Everything that does not depend on that state is joined first,
+ticket use.  Everything that does not depend on that state is worked out first,
 in Spark, per tap: station existence and status, the card's opening balance
 and flag, the ticket's validity and booked route.  Only the transition runs
-in the fold (see :mod:`faregate.functions.folds`).
+in order (see :mod:`faregate.functions.folds`).
 
-An exit's fare depends on where the open journey began, which only the fold
-knows, so the fold looks fares up itself.  The fare versions are a
-dimension bounded by stations squared times versions, whatever the traffic;
-their row count is checked before they are broadcast.
+An exit's fare depends on where the open journey began, which only the
+transition knows, so it looks fares up itself.  The fare versions are a
+dimension bounded by stations squared times versions, whatever the traffic.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from faregate.functions import folds
 from faregate.functions.fares import with_fare
-from faregate.functions.folds import fold_by_key
 from faregate.schemas import MONEY
 from faregate.sources.scans import decode_scans
 from faregate.sources.tables import Tables
 
-CAP_CENTS = 1_000_000          # 10000.00
-MIN_ENTRY_CENTS = 1_000        # 10.00
 RECHARGE_MIN_CENTS = 1_000     # 10.00
 RECHARGE_MAX_CENTS = 1_000_000  # 10000.00
 
 DECISION_COLUMNS = ("tap_id", "ts", "action", "media_type", "media_id", "station_id", "accepted", "reason",
                     "fare", "balance_after")
 
-_FOLD_SCHEMA = StructType([
-    StructField("tap_id", LongType()), StructField("ts", TimestampNTZType()), StructField("action", StringType()),
-    StructField("media_type", StringType()), StructField("media_id", LongType()),
-    StructField("station_id", LongType()), StructField("reason", StringType()),
-    StructField("fare_c", LongType()), StructField("balance_c", LongType()),
-    StructField("journey_seq", LongType()), StructField("entry_station_id", LongType()),
-    StructField("entry_ts", TimestampNTZType()),
-    StructField("s_bal", LongType()), StructField("s_open_station", LongType()),
-    StructField("s_open_ts", TimestampNTZType()), StructField("s_open_seq", LongType()),
-    StructField("s_used", BooleanType()), StructField("s_seq", LongType()),
-])
-
 # Per-medium state carried between runs (for example between stream batches).
-STATE_COLUMNS = ("s_bal", "s_open_station", "s_open_ts", "s_open_seq", "s_used", "s_seq")
-
-_EPOCH = dt.date(1970, 1, 1)
+STATE_COLUMNS = tuple(folds.STATE.names)
 
 
 def fare_table(fares: DataFrame) -> dict:
@@ -71,19 +51,13 @@ def fare_table(fares: DataFrame) -> dict:
     return table
 
 
-def _fare_cents(table: dict, src, dst, day: int) -> int:
-    for f, u, c in table.get((src, dst), ()):
-        if f <= day and (u is None or day < u):
-            return c
-    return 0
-
+def money(cents: str) -> F.Column:
+    """Cents as an exact amount."""
+    return (F.col(cents) / 100).cast(MONEY)
 
-def _isnull(v) -> bool:
-    return v is None or v != v
 
-
-def _prepare(t: Tables, taps: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """Per tap, everything the fold needs that does not depend on earlier taps.
+def tap_entries(t: Tables, taps: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Decoded taps as ledger entries, with every check that does not depend on earlier taps.
 
     ``state`` (media_type, media_id and the state columns) seeds media that
     earlier runs already settled.
@@ -95,132 +69,50 @@ def _prepare(t: Tables, taps: DataFrame, state: DataFrame | None = None) -> Data
                                F.col("valid_from").alias("k_from"), F.col("valid_until").alias("k_until"))
     bookings = t.bookings.select("booking_id", F.col("source_station_id").alias("k_src"),
                                  (F.col("total_fare") * 100).cast("long").alias("k_paid"))
-    tk = tickets.join(bookings, "booking_id").drop("booking_id")
-    is_card = F.col("media_type") == "Card"
+    is_card, action = F.col("media_type") == "Card", F.col("action")
     d = (taps.join(st, F.col("station_id") == F.col("_sid"), "left")
          .join(cards, is_card & (F.col("media_id") == F.col("_cid")), "left")
-         .join(tk, ~is_card & (F.col("media_id") == F.col("_tid")), "left"))
-    d = d.select(
-        "tap_id", "ts", "action", "media_type", "media_id", "station_id",
-        (F.col("amount") * 100).cast("long").alias("amount_c"),
-        F.col("_sid").isNotNull().alias("st_found"), F.coalesce(F.col("_sop"), F.lit(False)).alias("st_open"),
-        F.col("_cid").isNotNull().alias("c_found"), "c_bal", F.coalesce("c_active", F.lit(False)).alias("c_active"),
-        F.col("_tid").isNotNull().alias("k_found"), "k_from", "k_until", "k_src", "k_paid",
-        F.unix_date(F.to_date("ts")).alias("day"))
+         .join(tickets.join(bookings, "booking_id").drop("booking_id"), ~is_card & (F.col("media_id") == F.col("_tid")), "left"))
     if state is None:
-        return d.select("*", *[F.lit(None).cast(f.dataType).alias(f.name)
-                               for f in _FOLD_SCHEMA.fields if f.name in STATE_COLUMNS])
-    return d.join(state.select("media_type", "media_id", *STATE_COLUMNS), ["media_type", "media_id"], "left")
-
-
-def _make_step(fares_bc):
-    def init(row) -> dict:
-        if not _isnull(row.s_seq):
-            opened = None if _isnull(row.s_open_station) else (int(row.s_open_station), row.s_open_ts,
-                                                                int(row.s_open_seq))
-            return {"bal": None if _isnull(row.s_bal) else int(row.s_bal), "open": opened,
-                    "used": bool(row.s_used), "seq": int(row.s_seq)}
-        return {"bal": None if _isnull(row.c_bal) else int(row.c_bal), "open": None, "used": False, "seq": 0}
-
-    def step(s: dict, r) -> dict:
-        reason = None
-        fare_c = None
-        seq = None
-        entry_station = None
-        entry_ts = None
-        station_reason = ("STATION_NOT_FOUND" if not r.st_found else "STATION_CLOSED" if not r.st_open else None)
-        if r.media_type == "Card":
-            if r.action == "ENTRY":
-                reason = (station_reason or ("CARD_NOT_FOUND" if not r.c_found else None)
-                          or ("CARD_INACTIVE" if not r.c_active else None)
-                          or ("BELOW_MIN_BALANCE" if s["bal"] is not None and s["bal"] < MIN_ENTRY_CENTS else None)
-                          or ("JOURNEY_OPEN" if s["open"] is not None else None))
-                if reason is None:
-                    s["seq"] += 1
-                    s["open"] = (int(r.station_id), r.ts, s["seq"])
-                    seq = s["seq"]
-            elif r.action == "EXIT":
-                reason = station_reason or ("NO_OPEN_JOURNEY" if s["open"] is None else None)
-                if reason is None:
-                    entry = s["open"]
-                    fare = _fare_cents(fares_bc.value, entry[0], int(r.station_id), int(r.day))
-                    if s["bal"] is not None and s["bal"] < fare:
-                        reason = "INSUFFICIENT_BALANCE"
-                    else:
-                        if s["bal"] is not None:
-                            s["bal"] -= fare
-                        fare_c = fare if fare > 0 else None
-                        entry_station, entry_ts, seq = entry
-                        s["open"] = None
-            elif r.action == "RECHARGE":
-                amount = None if _isnull(r.amount_c) else int(r.amount_c)
-                if amount is None or not RECHARGE_MIN_CENTS <= amount <= RECHARGE_MAX_CENTS:
-                    reason = "INVALID_AMOUNT"
-                elif not r.c_found:
-                    reason = "CARD_NOT_FOUND"
-                elif not r.c_active:
-                    reason = "NO_ACTIVE_CARD"
-                elif s["bal"] + amount > CAP_CENTS:
-                    reason = "BALANCE_LIMIT"
-                else:
-                    s["bal"] += amount
-            else:
-                reason = "UNKNOWN_ACTION"
-            balance = s["bal"] if r.c_found else None
-        else:
-            if r.action == "ENTRY":
-                reason = (station_reason or ("TICKET_NOT_FOUND" if not r.k_found else None)
-                          or ("TICKET_USED" if s["used"] else None)
-                          or ("OUTSIDE_VALIDITY" if (r.ts < r.k_from or r.ts > r.k_until) else None)
-                          or ("WRONG_STATION" if _isnull(r.k_src) or int(r.k_src) != int(r.station_id) else None)
-                          or ("JOURNEY_OPEN" if s["open"] is not None else None))
-                if reason is None:
-                    s["used"] = True
-                    s["seq"] += 1
-                    s["open"] = (int(r.station_id), r.ts, s["seq"])
-                    seq = s["seq"]
-            elif r.action == "EXIT":
-                reason = station_reason or ("NO_OPEN_JOURNEY" if s["open"] is None else None)
-                if reason is None:
-                    entry = s["open"]
-                    actual = _fare_cents(fares_bc.value, entry[0], int(r.station_id), int(r.day))
-                    if not _isnull(r.k_paid) and actual > int(r.k_paid):
-                        reason = "INSUFFICIENT_FARE"
-                    else:
-                        entry_station, entry_ts, seq = entry
-                        s["open"] = None
-            elif r.action == "RECHARGE":
-                reason = "WRONG_MEDIA"
-            else:
-                reason = "UNKNOWN_ACTION"
-            balance = None
-        opened = s["open"]
-        return {"tap_id": r.tap_id, "ts": r.ts, "action": r.action, "media_type": r.media_type,
-                "media_id": r.media_id, "station_id": r.station_id, "reason": reason, "fare_c": fare_c,
-                "balance_c": balance, "journey_seq": seq, "entry_station_id": entry_station, "entry_ts": entry_ts,
-                "s_bal": s["bal"], "s_open_station": opened[0] if opened else None,
-                "s_open_ts": opened[1] if opened else None, "s_open_seq": opened[2] if opened else None,
-                "s_used": s["used"], "s_seq": s["seq"]}
-    return init, step
-
-
-def settle_taps(t: Tables, taps: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """Fold decoded taps (with media) per medium; returns decisions plus journey links.
+        d = d.withColumn("start", folds.no_state())
+    else:
+        d = d.join(state.select(*folds.MEDIUM, F.struct(*STATE_COLUMNS).alias("start")), folds.MEDIUM, "left").withColumn(
+            "start", F.coalesce("start", folds.no_state()))
+    station = F.when(F.col("_sid").isNull(), "STATION_NOT_FOUND").when(~F.coalesce("_sop", F.lit(False)), "STATION_CLOSED")
+    amount = (F.col("amount") * 100).cast("long")
+    inactive = ~F.coalesce("c_active", F.lit(False))
+    blocked = (F.when(~action.isin("ENTRY", "EXIT", "RECHARGE"), "UNKNOWN_ACTION")
+               .when((action == "RECHARGE") & ~is_card, "WRONG_MEDIA")
+               .when((action == "RECHARGE") & ~F.coalesce(amount.between(RECHARGE_MIN_CENTS, RECHARGE_MAX_CENTS), F.lit(False)), "INVALID_AMOUNT")
+               .when((action != "RECHARGE") & station.isNotNull(), station)
+               .when((action == "ENTRY") & ~is_card & F.col("_tid").isNull(), "TICKET_NOT_FOUND")
+               .when((action != "EXIT") & is_card & F.col("_cid").isNull(), "CARD_NOT_FOUND")
+               .when((action == "ENTRY") & is_card & inactive, "CARD_INACTIVE")
+               .when((action == "RECHARGE") & inactive, "NO_ACTIVE_CARD"))
+    later = (F.when((F.col("ts") < F.col("k_from")) | (F.col("ts") > F.col("k_until")), "OUTSIDE_VALIDITY")
+             .when(~F.col("k_src").eqNullSafe(F.col("station_id")), "WRONG_STATION"))
+    kind = (F.when(action == "ENTRY", F.when(is_card, folds.CARD_ENTRY).otherwise(folds.TICKET_ENTRY))
+            .when(action == "EXIT", F.when(is_card, folds.CARD_EXIT).otherwise(folds.TICKET_EXIT))
+            .when(action == "RECHARGE", folds.CREDIT).otherwise(folds.NOTHING))
+    return d.select(
+        "media_type", "media_id", "ts", F.lit(1).alias("source"), F.col("tap_id").alias("record_id"), "action", kind.alias("kind"),
+        blocked.alias("blocked"), later.alias("blocked_later"), "station_id", F.unix_date(F.to_date("ts")).alias("day"),
+        F.when(is_card, amount).otherwise(F.col("k_paid")).alias("amount_c"), F.col("c_bal").alias("opening_c"), "start")
+
+
+def settle_taps(t: Tables, taps: DataFrame, state: DataFrame | None = None, chunk_entries: int = folds.CHUNK_ENTRIES) -> DataFrame:
+    """Settle decoded taps (with media) in order per medium; returns decisions plus journey links.
 
     Extra columns: ``journey_seq`` (the medium's n-th journey, on the entry
     that opened it and the exit that closed it), ``entry_station_id`` and
     ``entry_ts`` on closing exits, and the medium's state after the tap
     (:data:`STATE_COLUMNS`), from which :func:`final_state` takes the last.
     """
-    spark = t.spark
-    fares_bc = spark.sparkContext.broadcast(fare_table(t.fares))
-    init, step = _make_step(fares_bc)
-    prepared = _prepare(t, taps, state)
-    folded = fold_by_key(prepared, ["media_type", "media_id"], ["ts", "tap_id"], _FOLD_SCHEMA, step, init)
-    return folded.select(
-        "tap_id", "ts", "action", "media_type", "media_id", "station_id",
-        F.col("reason").isNull().alias("accepted"), "reason",
-        (F.col("fare_c") / 100).cast(MONEY).alias("fare"), (F.col("balance_c") / 100).cast(MONEY).alias("balance_after"),
+    fares = t.spark.sparkContext.broadcast(fare_table(t.fares))
+    settled = folds.settle_entries(tap_entries(t, taps, state), fares, taps, chunk_entries)
+    return settled.select(
+        F.col("record_id").alias("tap_id"), "ts", "action", "media_type", "media_id", "station_id",
+        F.col("reason").isNull().alias("accepted"), "reason", money("fare_c").alias("fare"), money("balance_c").alias("balance_after"),
         "journey_seq", "entry_station_id", "entry_ts", *STATE_COLUMNS)
 
 
@@ -257,13 +149,13 @@ def upsert_card_balances(t: Tables, decisions: DataFrame) -> DataFrame:
 
 
 def replay_journeys(decisions: DataFrame) -> DataFrame:
-    """Journeys opened and closed by the replay, one row per (medium, journey_seq)."""
+    """Journeys opened and closed by the replay, one row per (medium, journey_seq); they end one second after the exit tap."""
     opened = decisions.filter(F.col("accepted") & (F.col("action") == "ENTRY")).select(
         "media_type", "media_id", "journey_seq", F.col("station_id").alias("entry_station_id"),
         F.col("ts").alias("entry_time"))
     closed = decisions.filter(F.col("accepted") & (F.col("action") == "EXIT")).select(
         "media_type", "media_id", "journey_seq", F.col("station_id").alias("exit_station_id"),
-        F.col("ts").alias("exit_time"), F.col("fare").alias("fare_deducted"))
+        (F.col("ts") + F.expr("INTERVAL 1 SECOND")).alias("exit_time"), F.col("fare").alias("fare_deducted"))
     j = opened.join(closed, ["media_type", "media_id", "journey_seq"], "left")
     return j.select(
         F.col("media_type").alias("journey_type"),
@@ -280,41 +172,19 @@ def replay_used_tickets(decisions: DataFrame) -> DataFrame:
                             ).select(F.col("media_id").alias("ticket_id"), F.col("ts").alias("used_at"))
 
 
-_DEDUCT_SCHEMA = StructType([
-    StructField("journey_id", LongType()), StructField("card_id", LongType()), StructField("fare_c", LongType()),
-    StructField("charged_c", LongType()), StructField("reason", StringType()), StructField("balance_c", LongType()),
-])
-
-
-def deduct_fares(t: Tables) -> DataFrame:
+def deduct_fares(t: Tables, chunk_entries: int = folds.CHUNK_ENTRIES) -> DataFrame:
     """Charge completed card journeys to their cards in exit order, refusing what the balance cannot cover."""
     j = t.journeys.filter((F.col("journey_type") == "Card") & (F.col("status") == "Completed")
                           & F.col("card_id").isNotNull() & F.col("exit_station_id").isNotNull())
-    j = with_fare(j, t.fares, "entry_station_id", "exit_station_id", "entry_time", out="_fare")
-    cards = t.cards.select(F.col("card_id").alias("_cid"), (F.col("balance") * 100).cast("long").alias("open_bal"))
-    d = j.join(cards, F.col("card_id") == F.col("_cid"), "left").select(
-        "journey_id", "card_id", "exit_time", (F.col("_fare") * 100).cast("long").alias("fare_c"),
-        F.col("_cid").isNotNull().alias("found"), "open_bal")
-
-    def init(row) -> dict:
-        return {"bal": None if _isnull(row.open_bal) else int(row.open_bal)}
-
-    def step(s: dict, r) -> dict:
-        fare = int(r.fare_c)
-        charged = None
-        reason = None
-        if not r.found:
-            reason = "CARD_NOT_FOUND"
-        elif fare > 0:
-            if s["bal"] < fare:
-                reason = "INSUFFICIENT_BALANCE"
-            else:
-                s["bal"] -= fare
-                charged = fare
-        return {"journey_id": r.journey_id, "card_id": r.card_id, "fare_c": fare, "charged_c": charged,
-                "reason": reason, "balance_c": s["bal"] if r.found else None}
-
-    folded = fold_by_key(d, ["card_id"], ["exit_time", "journey_id"], _DEDUCT_SCHEMA, step, init)
-    return folded.select("journey_id", "card_id", (F.col("fare_c") / 100).cast(MONEY).alias("fare"),
-                         (F.col("charged_c") / 100).cast(MONEY).alias("charged"), "reason",
-                         (F.col("balance_c") / 100).cast(MONEY).alias("balance_after"))
+    cards = t.cards.select(F.col("card_id").alias("_cid"), (F.col("balance") * 100).cast("long").alias("opening_c"))
+    d = with_fare(j, t.fares, "entry_station_id", "exit_station_id", "entry_time", out="_fare").join(
+        cards, F.col("card_id") == F.col("_cid"), "left")
+    entries = d.select(
+        F.lit("Card").alias("media_type"), F.col("card_id").alias("media_id"), F.col("exit_time").alias("ts"), F.lit(0).alias("source"),
+        F.col("journey_id").alias("record_id"), F.lit(folds.DEBIT).alias("kind"), F.when(F.col("_cid").isNull(), "CARD_NOT_FOUND").alias("blocked"),
+        F.lit(None).cast("string").alias("blocked_later"), F.col("exit_station_id").alias("station_id"), F.lit(0).alias("day"),
+        (F.col("_fare") * 100).cast("long").alias("amount_c"), "opening_c", folds.no_state().alias("start"))
+    media = j.select(F.lit("Card").alias("media_type"), F.col("card_id").alias("media_id"))
+    settled = folds.settle_entries(entries, None, media, chunk_entries)
+    return settled.select(F.col("record_id").alias("journey_id"), F.col("media_id").alias("card_id"), money("amount_c").alias("fare"),
+                          money("fare_c").alias("charged"), "reason", money("balance_c").alias("balance_after"))

@@ -12,10 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from faregate.functions import folds
 from faregate.functions.fares import with_fare
-from faregate.functions.folds import fold_by_key
 from faregate.functions.ids import assign_ids, max_id
 from faregate.functions.text import normalize_email, trim_ws
 from faregate.schemas import CARD_FEE, MONEY, TICKET_VALIDITY_HOURS
@@ -123,13 +122,7 @@ def book_tickets(t: Tables) -> DataFrame:
         .alias("qr_code_data"), "payment_method")
 
 
-_RECHARGE_SCHEMA = StructType([
-    StructField("request_id", LongType()), StructField("reason", StringType()),
-    StructField("old_c", LongType()), StructField("new_c", LongType()),
-])
-
-
-def recharge_cards(t: Tables) -> DataFrame:
+def recharge_cards(t: Tables, chunk_entries: int = folds.CHUNK_ENTRIES) -> DataFrame:
     """Recharges in bulk, per card in (ts, request_id) order, refusing any that would pass the cap."""
     req = _requests(t, "recharge")
     cards = t.cards.select(F.col("card_id").alias("_cid"), F.col("user_id").alias("_owner"),
@@ -145,32 +138,23 @@ def recharge_cards(t: Tables) -> DataFrame:
                                         | F.col("user_id").isNull()), F.lit("CARD_NOT_OWNED"))
            .when(~F.col("card_given") & F.col("_cid").isNull(), F.lit("NO_ACTIVE_CARD")))
     d = d.withColumn("pre_reason", pre).withColumn("amount_c", (F.col("amount") * 100).cast("long"))
-    with_card = d.filter(F.col("_cid").isNotNull()).select(
-        "request_id", "ts", F.col("_cid").alias("fold_card"), "stored_c", "amount_c", "pre_reason")
-
-    def init(row) -> dict:
-        return {"bal": int(row.stored_c)}
-
-    def step(s: dict, r) -> dict:
-        reason = None if r.pre_reason is None or r.pre_reason != r.pre_reason else r.pre_reason
-        old = s["bal"]
-        new = None
-        if reason is None:
-            amount = int(r.amount_c)
-            if old + amount > 1_000_000:
-                reason = "BALANCE_LIMIT"
-            else:
-                s["bal"] = new = old + amount
-        return {"request_id": r.request_id, "reason": reason, "old_c": old, "new_c": new}
-
-    folded = fold_by_key(with_card, ["fold_card"], ["ts", "request_id"], _RECHARGE_SCHEMA, step, init)
-    out = d.join(folded, "request_id", "left")
-    reason = F.coalesce(F.col("reason"), F.col("pre_reason"))
-    return out.select(
-        "request_id", "user_id", F.col("_cid").alias("card_id"), "ts", "amount",
-        reason.isNull().alias("accepted"), reason.alias("reason"),
-        (F.col("old_c") / 100).cast(MONEY).alias("old_balance"), (F.col("new_c") / 100).cast(MONEY).alias("new_balance"),
-        "payment_method")
+    found = d.filter(F.col("_cid").isNotNull())
+    entries = found.select(
+        F.lit("Card").alias("media_type"), F.col("_cid").alias("media_id"), "ts", F.lit(0).alias("source"), F.col("request_id").alias("record_id"),
+        F.lit(folds.CREDIT).alias("kind"), F.col("pre_reason").alias("blocked"), F.lit(None).cast("string").alias("blocked_later"),
+        F.lit(None).cast("long").alias("station_id"), F.lit(0).alias("day"), "amount_c", F.col("stored_c").alias("opening_c"),
+        folds.no_state().alias("start"), "user_id", "amount", "payment_method")
+    settled = folds.settle_entries(entries, chunk_entries=chunk_entries)
+    accepted = F.col("reason").isNull()
+    columns = ["request_id", "user_id", "card_id", "ts", "amount", "accepted", "reason", "old_balance", "new_balance", "payment_method"]
+    none = F.lit(None).cast("long")
+    unknown = d.filter(F.col("_cid").isNull()).select(
+        "*", none.alias("card_id"), F.lit(False).alias("accepted"), F.col("pre_reason").alias("reason"),
+        none.cast(MONEY).alias("old_balance"), none.cast(MONEY).alias("new_balance"))
+    return settled.select(
+        F.col("record_id").alias("request_id"), "user_id", F.col("media_id").alias("card_id"), "ts", "amount", accepted.alias("accepted"), "reason",
+        ((F.col("balance_c") - F.when(accepted, F.col("amount_c")).otherwise(0)) / 100).cast(MONEY).alias("old_balance"),
+        F.when(accepted, F.col("balance_c") / 100).cast(MONEY).alias("new_balance"), "payment_method").unionByName(unknown.select(columns))
 
 
 __all__ = ["register_riders", "new_user_rows", "insert_users", "register_cards", "book_tickets", "recharge_cards",

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faregate.functions.lateness import flag_late
-from faregate.operators import ledger
+from faregate.operators import ledger, sales
 from faregate.sources.scans import decode_scans
 from faregate.sources.tables import load_tables
 from faregate.streaming import taps
@@ -124,6 +124,35 @@ def test_replay_matches_sequential_model(spark, which):
     assert not bad, bad[:5]
 
 
+def _rows(df, *columns):
+    return {tuple(r) for r in df.select(*columns).collect()}
+
+
+def test_a_busy_card_settles_in_chunks_as_in_one_go(spark):
+    """All cards' taps made over to one card, whose balance keeps running into both limits."""
+    t = load_tables(spark, table_dir("sf0.001"))
+    one = F.when(F.col("media_type") == "Card", F.lit(7)).otherwise(F.col("media_id"))
+    taps_ = decode_scans(t.gate_scans).filter("reason IS NULL").withColumn("media_id", one.cast("long")).drop("reason")
+    cards = t.cards.withColumn("is_active", F.lit(True)).withColumn("balance", F.lit(9000).cast("decimal(10,2)"))
+    t = t.replace(cards=cards)
+    columns = ("tap_id", "reason", "fare", "balance_after", "journey_seq", "entry_station_id", "entry_ts", *ledger.STATE_COLUMNS)
+    whole = _rows(ledger.settle_taps(t, taps_), *columns)
+    assert {"BALANCE_LIMIT", "JOURNEY_OPEN", None} <= {r[1] for r in whole}
+    for size in (60, 400):
+        assert _rows(ledger.settle_taps(t, taps_, chunk_entries=size), *columns) == whole
+
+
+def test_busy_cards_are_debited_and_credited_in_chunks_as_in_one_go(spark):
+    t = load_tables(spark, table_dir("sf0.01"))
+    t = t.replace(journeys=t.journeys.withColumn("card_id", F.when(F.col("card_id").isNotNull(), F.col("card_id") % 5 + 1)))
+    columns = ("journey_id", "reason", "charged", "balance_after")
+    whole = _rows(ledger.deduct_fares(t), *columns)
+    assert {"INSUFFICIENT_BALANCE", None} <= {r[1] for r in whole}
+    assert _rows(ledger.deduct_fares(t, chunk_entries=50), *columns) == whole
+    columns = ("request_id", "reason", "old_balance", "new_balance")
+    assert _rows(sales.recharge_cards(t, chunk_entries=1), *columns) == _rows(sales.recharge_cards(t), *columns)
+
+
 def test_stream_equals_replay_of_timely_taps_after_restart(spark, monkeypatch):
     monkeypatch.setattr(taps, "WHOLE_STATE_EVERY", 2)
     folder = table_dir("sf0.001")
