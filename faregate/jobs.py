@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.operators import audit, gates, history, ledger, maintenance, network, quality, reports, riders, sales
+from faregate.operators import audit, gates, history, ledger, maintenance, network, quality, reports, riders, routes, sales
 from faregate.sources.requests import REQUEST_COLUMNS, parse_requests, write_requests
 from faregate.sources.scans import decode_scans, write_taps
 from faregate.functions.ids import assign_ids, max_id
@@ -22,6 +22,7 @@ from faregate.streaming.events import ticket_booked_events
 AS_OF = dt.datetime(2024, 4, 1)
 AS_OF_DAY = dt.date(2024, 4, 1)
 FARE_LISTING_DAY = dt.date(2024, 2, 10)
+TARIFF_DAY = dt.date(2024, 7, 1)
 TICKET_CHECK_TIME = dt.datetime(2024, 3, 15, 12)
 
 
@@ -73,6 +74,27 @@ def sequence_stations(spark: SparkSession, folder: str) -> DataFrame:
     return network.sequence_stations(known.select("station_id", "line_id").distinct())
 
 
+def plan_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The route with the fewest stops between every two connected stations."""
+    return routes.plan_routes(_t(spark, folder))
+
+
+def segment_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Riders carried between neighbouring stations per hour."""
+    t = _t(spark, folder)
+    return routes.segment_loads(t, routes.plan_routes(t))
+
+
+def publish_tariff(spark: SparkSession, folder: str) -> DataFrame:
+    """Price all connected pairs by their stops from July 2024 on, and write the new fare table."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "publish_tariff")
+    routes.publish_tariff(t, routes.plan_routes(t), TARIFF_DAY).write.parquet(f"{out}/changes")
+    published = spark.read.parquet(f"{out}/changes")
+    published.drop("change").write.parquet(f"{out}/fares")
+    return published
+
+
 def fare_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return network.fare_matrix(_t(spark, folder).stations, AS_OF_DAY)
 
@@ -255,7 +277,7 @@ def complete_journeys(spark: SparkSession, folder: str) -> DataFrame:
     gates.complete_journeys(t).write.parquet(f"{out}/decisions")
     decisions = spark.read.parquet(f"{out}/decisions")
     closing = (decisions.filter("accepted").groupBy("journey_id")
-               .agg(F.min_by(F.struct("exit_station_id", "exit_time"), F.col("tap_id")).alias("_x")))
+               .agg(F.min_by(F.struct("exit_station_id", "exit_time"), F.struct("exit_time", "tap_id")).alias("_x")))
     j = t.journeys.join(closing, "journey_id", "left")
     j.select("journey_id", "journey_type", "ticket_id", "card_id", "entry_station_id", "entry_time",
              F.coalesce("_x.exit_station_id", "exit_station_id").alias("exit_station_id"),
@@ -299,7 +321,8 @@ def replay_gate_taps(spark: SparkSession, folder: str) -> DataFrame:
     """Settle the whole tap log; write decisions, cards, journeys and used tickets."""
     t = _t(spark, folder)
     out = fresh_folder(spark, "replay_gate_taps")
-    decoded = decode_scans(t.gate_scans)
+    decode_scans(t.gate_scans).write.parquet(f"{out}/taps")
+    decoded = spark.read.parquet(f"{out}/taps")
     good = decoded.filter(F.col("reason").isNull()).drop("reason")
     ledger.settle_taps(t, good).write.parquet(f"{out}/settled")
     settled = spark.read.parquet(f"{out}/settled")
@@ -313,6 +336,16 @@ def replay_gate_taps(spark: SparkSession, folder: str) -> DataFrame:
     return decisions
 
 
+def post_card_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Settle online recharges and gate taps in one ledger per card; write the entries and the cards' closing balances."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "post_card_ledger")
+    ledger.post_card_ledger(t).write.parquet(f"{out}/entries")
+    posted = spark.read.parquet(f"{out}/entries")
+    ledger.closing_balances(t, posted).write.parquet(f"{out}/cards")
+    return posted
+
+
 def upsert_card_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the replay into cards and write the merged snapshot to a fresh folder."""
     t = _t(spark, folder)
@@ -430,7 +463,8 @@ def recharge_cards(spark: SparkSession, folder: str) -> DataFrame:
     ok.select("transaction_id", "user_id", "amount", F.lit("Recharge").alias("transaction_type"),
               F.col("ts").alias("transaction_time"), F.lit(None).cast("string").alias("description")
               ).write.parquet(f"{out}/transactions_appended")
-    ok.select(F.col("transaction_id").alias("recharge_id"), "transaction_id", "card_id",
+    shift = max_id(t.recharges, "recharge_id") - max_id(t.transactions, "transaction_id")
+    ok.select((F.col("transaction_id") + shift).alias("recharge_id"), "transaction_id", "card_id",
               F.col("ts").alias("recharge_date")).write.parquet(f"{out}/recharges_appended")
     _payment_rows(t, ok).write.parquet(f"{out}/payments_appended")
     last = ok.groupBy("card_id").agg(F.max_by("new_balance", F.struct("ts", "request_id")).alias("_bal"),
@@ -451,7 +485,7 @@ def _recharged_cards(t) -> DataFrame:
     applied = gates.apply_recharges(t).select("card_id", F.col("new_balance").alias("_nb"),
                                               F.col("last_used_at").alias("_lu"))
     return t.cards.join(applied, "card_id", "left").select(
-        "card_id", "user_id", F.coalesce(F.col("_nb").cast("decimal(10,2)"), F.col("balance")).alias("balance"),
+        "card_id", "user_id", F.coalesce("_nb", "balance").alias("balance"),
         "is_active", "issued_at", F.when(F.col("_nb").isNotNull(), F.col("_lu")).otherwise(F.col("last_used_at"))
         .alias("last_used_at"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from faregate.functions import folds
 from faregate.functions.fares import with_fare
+from faregate.operators.sales import recharge_entries
 from faregate.schemas import MONEY
 from faregate.sources.scans import decode_scans
 from faregate.sources.tables import Tables
@@ -133,6 +134,34 @@ def replay_gate_taps(t: Tables, taps: DataFrame | None = None) -> DataFrame:
     return settle_taps(t, good).select(*DECISION_COLUMNS).unionByName(bad)
 
 
+def post_card_ledger(t: Tables, chunk_entries: int = folds.CHUNK_ENTRIES) -> DataFrame:
+    """Online recharges and gate taps of each card in one order of time, so that a top-up made online pays for the next exit.
+
+    At one instant, requests come before taps.  Requests that name no usable
+    card or amount are no entries.  ``change`` is what an entry adds to the
+    balance: a card's stored balance and its changes add up to its last ``balance_after``.
+    """
+    fares = t.spark.sparkContext.broadcast(fare_table(t.fares))
+    taps = decode_scans(t.gate_scans).filter("reason IS NULL AND media_type = 'Card'").drop("reason")
+    tops = recharge_entries(t).filter("blocked IS NULL").withColumn("action", F.lit("RECHARGE"))
+    entries = tap_entries(t, taps)
+    settled = folds.settle_entries(entries.unionByName(tops.select(entries.columns)).checkpoint(), fares, None, chunk_entries)
+    accepted = F.col("reason").isNull()
+    change = F.when(accepted & (F.col("kind") == folds.CREDIT), F.col("amount_c")).otherwise(-F.coalesce("fare_c", F.lit(0)))
+    return settled.select(
+        F.when(F.col("source") == 0, "REQUEST").otherwise("TAP").alias("source"), "record_id", F.col("media_id").alias("card_id"), "ts", "action",
+        accepted.alias("accepted"), "reason", (change / 100).cast(MONEY).alias("change"), money("balance_c").alias("balance_after"))
+
+
+def closing_balances(t: Tables, posted: DataFrame) -> DataFrame:
+    """The cards table with the balances and last uses that a posted ledger leaves; exits are no use."""
+    used = F.when(F.col("accepted") & (F.col("action") != "EXIT"), F.col("ts"))
+    last = posted.groupBy("card_id").agg(F.max_by("balance_after", F.struct("ts", "source", "record_id")).alias("_bal"), F.max(used).alias("_use"))
+    return t.cards.join(last, "card_id", "left").select(
+        "card_id", "user_id", F.coalesce("_bal", "balance").alias("balance"), "is_active", "issued_at",
+        F.greatest("last_used_at", "_use").alias("last_used_at"))
+
+
 def upsert_card_balances(t: Tables, decisions: DataFrame) -> DataFrame:
     """Merge replayed outcomes into cards: last balance after, last use moved by entries and recharges."""
     cards_taps = decisions.filter(F.col("media_type") == "Card")

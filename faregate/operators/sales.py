@@ -122,8 +122,8 @@ def book_tickets(t: Tables) -> DataFrame:
         .alias("qr_code_data"), "payment_method")
 
 
-def recharge_cards(t: Tables, chunk_entries: int = folds.CHUNK_ENTRIES) -> DataFrame:
-    """Recharges in bulk, per card in (ts, request_id) order, refusing any that would pass the cap."""
+def _recharge_requests(t: Tables) -> DataFrame:
+    """Recharge requests with the card they mean and the reason that refuses them whatever its balance."""
     req = _requests(t, "recharge")
     cards = t.cards.select(F.col("card_id").alias("_cid"), F.col("user_id").alias("_owner"),
                            (F.col("balance") * 100).cast("long").alias("stored_c"))
@@ -137,14 +137,23 @@ def recharge_cards(t: Tables, chunk_entries: int = folds.CHUNK_ENTRIES) -> DataF
            .when(F.col("card_given") & (F.col("_cid").isNull() | ~F.col("_owner").eqNullSafe(F.col("user_id"))
                                         | F.col("user_id").isNull()), F.lit("CARD_NOT_OWNED"))
            .when(~F.col("card_given") & F.col("_cid").isNull(), F.lit("NO_ACTIVE_CARD")))
-    d = d.withColumn("pre_reason", pre).withColumn("amount_c", (F.col("amount") * 100).cast("long"))
-    found = d.filter(F.col("_cid").isNotNull())
-    entries = found.select(
+    return d.withColumn("pre_reason", pre).withColumn("amount_c", (F.col("amount") * 100).cast("long"))
+
+
+def recharge_entries(t: Tables, requests: DataFrame | None = None) -> DataFrame:
+    """Recharge requests that have a card, as ledger entries."""
+    d = _recharge_requests(t) if requests is None else requests
+    return d.filter(F.col("_cid").isNotNull()).select(
         F.lit("Card").alias("media_type"), F.col("_cid").alias("media_id"), "ts", F.lit(0).alias("source"), F.col("request_id").alias("record_id"),
         F.lit(folds.CREDIT).alias("kind"), F.col("pre_reason").alias("blocked"), F.lit(None).cast("string").alias("blocked_later"),
         F.lit(None).cast("long").alias("station_id"), F.lit(0).alias("day"), "amount_c", F.col("stored_c").alias("opening_c"),
         folds.no_state().alias("start"), "user_id", "amount", "payment_method")
-    settled = folds.settle_entries(entries, chunk_entries=chunk_entries)
+
+
+def recharge_cards(t: Tables, chunk_entries: int = folds.CHUNK_ENTRIES) -> DataFrame:
+    """Recharges in bulk, per card in (ts, request_id) order, refusing any that would pass the cap."""
+    d = _recharge_requests(t)
+    settled = folds.settle_entries(recharge_entries(t, d), chunk_entries=chunk_entries)
     accepted = F.col("reason").isNull()
     columns = ["request_id", "user_id", "card_id", "ts", "amount", "accepted", "reason", "old_balance", "new_balance", "payment_method"]
     none = F.lit(None).cast("long")
@@ -157,5 +166,5 @@ def recharge_cards(t: Tables, chunk_entries: int = folds.CHUNK_ENTRIES) -> DataF
         F.when(accepted, F.col("balance_c") / 100).cast(MONEY).alias("new_balance"), "payment_method").unionByName(unknown.select(columns))
 
 
-__all__ = ["register_riders", "new_user_rows", "insert_users", "register_cards", "book_tickets", "recharge_cards",
+__all__ = ["register_riders", "new_user_rows", "insert_users", "register_cards", "book_tickets", "recharge_cards", "recharge_entries",
            "trim_ws"]

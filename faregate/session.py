@@ -55,6 +55,8 @@ def prepare_session(spark: SparkSession) -> None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
             store = context._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:"
+            if store.startswith("file:") and not context.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = f"{store.rstrip('/')}/tmp/faregate-{uuid.uuid4().hex}"
         context.setCheckpointDir(folder)
     _prepared.add(context.applicationId)

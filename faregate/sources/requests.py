@@ -48,9 +48,10 @@ def parse_requests(api_requests: DataFrame) -> DataFrame:
     ``to_station_id``, ``amount``, ``card_id``, ``card_given``), ``errors``,
     ``valid`` and ``email_normalized``.
     """
-    # Parsed as the only item of a list, so that text after the object makes the body invalid.
+    # Parsed as the only item of a list and as the only field of an object: text after the body ends at most one of the two early.
     items = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<map<string,string>>")
-    body = F.when(F.size(items) == 1, F.element_at(items, 1))
+    inside = F.from_json(F.concat(F.lit('{"v":'), F.col("body"), F.lit("}")), "v map<string,string>")
+    body = F.when((F.size(items) == 1) & inside["v"].isNotNull(), F.element_at(items, 1))
     df = api_requests.select(
         "request_id", "ts", "endpoint", "user_id", "body",
         _kind(F.col("endpoint")).alias("kind"),

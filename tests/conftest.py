@@ -12,8 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import Row, SparkSession
 
-from faregate.schemas import TABLE_NAMES
-from faregate.sources.tables import load_tables
+from faregate.schemas import TABLE_NAMES, TABLE_SCHEMAS
+from faregate.sources.tables import Tables, load_tables
 
 
 def data_root() -> str:
@@ -44,6 +44,14 @@ def spark():
     yield session
 
 
+def bundle(spark, **rows) -> Tables:
+    """All tables, with the given rows each and otherwise empty; missing last columns are null."""
+    def frame(name):
+        width = len(TABLE_SCHEMAS[name].fields)
+        return spark.createDataFrame([(*row, *[None] * (width - len(row))) for row in rows.get(name, [])], TABLE_SCHEMAS[name])
+    return Tables(spark, frames={name: frame(name) for name in TABLE_SCHEMAS})
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -8,18 +8,12 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from faregate.operators import audit, maintenance, sales
-from faregate.schemas import TABLE_SCHEMAS
-from faregate.sources.tables import Tables, load_tables
-from tests.conftest import table_dir
+from faregate.sources.tables import load_tables
+from tests.conftest import bundle, table_dir
 
 T0 = dt.datetime(2024, 3, 1, 9, 0)
 
 
-def _bundle(spark, **rows):
-    frames = {name: spark.createDataFrame(rows.get(name, []), TABLE_SCHEMAS[name]) for name in TABLE_SCHEMAS}
-    return Tables(spark, frames=frames)
-
-
 def _user(uid, email, created=T0):
     return (uid, f"Rider {uid}", email, "+91 9000000000", "h", created, created)
 
@@ -30,7 +24,7 @@ def _request(rid, endpoint, body, user_id=None, ts=None):
 
 def test_signups_refuse_taken_emails_in_any_case(spark):
     # Riders and request bodies below are made up for the test.
-    t = _bundle(spark, users=[_user(5, "Taken@Example.com")], api_requests=[
+    t = bundle(spark, users=[_user(5, "Taken@Example.com")], api_requests=[
         _request(1, "POST /api/auth/signup", '{"name": "Ana", "email": "taken@example.com", "phone": "+91 9876543210", "passwordHash": "x"}'),
         _request(2, "POST /api/auth/signup", '{"name": "Ben", "email": " New@Example.com", "phone": "+91 9876543210", "passwordHash": "x"}'),
         _request(3, "POST /api/auth/signup", '{"name": "Ben", "email": "new@example.COM", "phone": "+91 9876543210", "passwordHash": "x"}'),
@@ -53,7 +47,7 @@ def test_recharges_fold_per_card_under_the_cap(spark):
         _request(5, "POST /api/cards/recharge", body.format(a=5, c=""), 8),
         _request(6, "POST /api/cards/recharge", body.format(a=100, c=""), 9),
     ]
-    t = _bundle(spark, cards=cards, api_requests=reqs)
+    t = bundle(spark, cards=cards, api_requests=reqs)
     got = {r.request_id: (r.reason, r.card_id, r.old_balance, r.new_balance) for r in sales.recharge_cards(t).collect()}
     assert got == {
         1: ("BALANCE_LIMIT", 1, Decimal("9990.00"), None),
@@ -68,7 +62,7 @@ def test_recharges_fold_per_card_under_the_cap(spark):
 def test_booking_prices_and_qr_text(spark):
     fares = [(1, 1, 2, Decimal("12.00"), Decimal("1.50"), dt.date(2023, 1, 1), None)]
     stamp = dt.datetime(2024, 3, 1, 9, 0, 0, 500000)
-    t = _bundle(spark, users=[_user(7, "a@b.co")], fares=fares, tickets=[
+    t = bundle(spark, users=[_user(7, "a@b.co")], fares=fares, tickets=[
         (40, 40, "QR-40-1", T0, T0, False, None)], api_requests=[
         _request(1, "POST /api/tickets/book", '{"fromStationId": 1, "toStationId": 2, "paymentMethod": "UPI"}', 7, stamp),
         _request(2, "POST /api/tickets/book", '{"fromStationId": 2, "toStationId": 1, "paymentMethod": "UPI"}', 7),
@@ -83,7 +77,7 @@ def test_booking_prices_and_qr_text(spark):
 
 
 def test_email_backfill_owner_rule(spark):
-    t = _bundle(spark, users=[_user(3, " X@Y.co "), _user(4, "x@y.co"), _user(5, "Z@Y.co"), _user(6, "z@y.CO")])
+    t = bundle(spark, users=[_user(3, " X@Y.co "), _user(4, "x@y.co"), _user(5, "Z@Y.co"), _user(6, "z@y.CO")])
     got = {r.user_id: (r.email, r.changed, r.reason) for r in maintenance.backfill_user_emails(t, T0).collect()}
     assert got == {3: (" X@Y.co ", False, "DUPLICATE_EMAIL"), 4: ("x@y.co", False, None),
                    5: ("z@y.co", True, None), 6: ("z@y.CO", False, "DUPLICATE_EMAIL")}
