@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.operators import audit, gates, history, ledger, maintenance, network, quality, reports, riders, routes, sales
+from faregate.operators import audit, forecast, gates, history, ledger, maintenance, network, quality, reports, riders, routes, sales
 from faregate.sources.requests import REQUEST_COLUMNS, parse_requests, write_requests
 from faregate.sources.scans import decode_scans, write_taps
 from faregate.functions.ids import assign_ids, max_id
@@ -22,6 +22,7 @@ from faregate.streaming.events import ticket_booked_events
 AS_OF = dt.datetime(2024, 4, 1)
 AS_OF_DAY = dt.date(2024, 4, 1)
 FARE_LISTING_DAY = dt.date(2024, 2, 10)
+FORECAST_WEEK = dt.date(2024, 3, 25)
 TARIFF_DAY = dt.date(2024, 7, 1)
 TICKET_CHECK_TIME = dt.datetime(2024, 3, 15, 12)
 
@@ -156,6 +157,17 @@ def daily_riders_approx(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_riders_approx(_t(spark, folder))
 
 
+def forecast_station_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected entries per station and hour of the week from 2024-03-25."""
+    return forecast.forecast_station_entries(_t(spark, folder), FORECAST_WEEK)
+
+
+def find_cloned_media(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards and tickets that tap at two stations sooner than a train gets there."""
+    t = _t(spark, folder)
+    return gates.find_cloned_media(t, routes.plan_routes(t))
+
+
 def late_tap_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_tap_report(_t(spark, folder))
 
@@ -519,6 +531,17 @@ def backfill_user_emails(spark: SparkSession, folder: str) -> DataFrame:
     return d
 
 
+def merge_duplicate_riders(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge accounts that share an email in different spelling; write the users, cards and transactions afterwards."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "merge_duplicate_riders")
+    maintenance.merged_riders(t).write.parquet(f"{out}/merged")
+    merged = spark.read.parquet(f"{out}/merged")
+    for name, rows in maintenance.tables_after_merge(t, merged, AS_OF).items():
+        rows.write.parquet(f"{out}/{name}")
+    return maintenance.merge_report(t, merged, {name: spark.read.parquet(f"{out}/{name}") for name in ("users", "cards", "transactions")})
+
+
 PURGE_BEFORE = dt.datetime(2023, 2, 1)
 
 
@@ -593,6 +616,18 @@ def stream_gate_taps(spark: SparkSession, folder: str, output: str | None = None
     return taps.settled_taps(spark, t, f"{out}/state")
 
 
+def late_tap_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the streamed settlement with the full replay for cards with late taps; write the corrected cards."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "late_tap_corrections")
+    stream_gate_taps(spark, folder).write.parquet(f"{out}/streamed")
+    streamed = spark.read.parquet(f"{out}/streamed")
+    ledger.late_tap_corrections(t, streamed).write.parquet(f"{out}/corrections")
+    found = spark.read.parquet(f"{out}/corrections")
+    ledger.corrected_cards(t, streamed, found).write.parquet(f"{out}/cards")
+    return found
+
+
 def live_station_flow(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Per-station entries and exits in 15-minute windows, computed as a stream."""
     from faregate.streaming import taps

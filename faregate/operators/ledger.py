@@ -39,16 +39,15 @@ def fare_table(fares: DataFrame) -> dict:
 
     Their number is bounded by the network's pairs of stations, not by traffic.
     """
-    pdf = fares.filter(F.col("effective_from").isNotNull()).select(
-        "source_station_id", "destination_station_id", "fare_id",
-        F.unix_date("effective_from").alias("f"), F.unix_date("effective_until").alias("u"),
-        (F.col("fare_amount") * 100).cast("long").alias("c")).toPandas()
-    pdf = pdf.sort_values(["source_station_id", "destination_station_id", "f", "fare_id"],
-                          ascending=[True, True, False, True])
+    found = fares.filter(F.col("effective_from").isNotNull()).select(
+        "source_station_id", "destination_station_id", F.unix_date("effective_from"), F.unix_date("effective_until"),
+        (F.col("fare_amount") * 100).cast("long"), "fare_id").toArrow()
     table: dict = {}
-    for src, dst, f, u, c in zip(pdf["source_station_id"], pdf["destination_station_id"], pdf["f"], pdf["u"],
-                                 pdf["c"]):
-        table.setdefault((int(src), int(dst)), []).append((int(f), None if u != u else int(u), int(c)))
+    for source, destination, *version in zip(*(column.to_pylist() for column in found.columns)):
+        table.setdefault((source, destination), []).append(version)
+    for route, versions in table.items():
+        versions.sort(key=lambda version: (-version[0], version[3]))
+        table[route] = [tuple(version[:3]) for version in versions]
     return table
 
 
@@ -177,6 +176,39 @@ def upsert_card_balances(t: Tables, decisions: DataFrame) -> DataFrame:
                     last_used.alias("last_used_at"), changed.alias("changed"))
 
 
+def late_tap_corrections(t: Tables, streamed: DataFrame) -> DataFrame:
+    """What the balances of cards with late taps become once these taps count, against the streamed settlement.
+
+    Only these cards' taps are settled again: all others have the same rows in both settlements.
+    """
+    own = streamed.filter("media_type = 'Card'").withColumnRenamed("media_id", "card_id")
+    late = own.filter("reason = 'LATE'").groupBy("card_id").agg(F.count(F.lit(1)).alias("late_taps")).join(
+        t.cards.select("card_id", "balance"), "card_id").checkpoint()
+    taps = decode_scans(t.gate_scans).filter("reason IS NULL AND media_type = 'Card'").drop("reason")
+    again = settle_taps(t, taps.join(late.select(F.col("card_id").alias("media_id")), "media_id", "left_semi"))
+    now = again.select("tap_id", *[F.col(name).alias(f"_{name}") for name in ("accepted", "reason", "fare", "balance_after")])
+    both = own.join(late.select("card_id"), "card_id", "left_semi").join(now, "tap_id")
+    same = F.lit(True)
+    for name in ("accepted", "reason", "fare"):
+        same = same & F.col(name).eqNullSafe(F.col(f"_{name}"))
+
+    def last(balance: str) -> F.Column:
+        return F.max_by(balance, F.when(F.col(balance).isNotNull(), F.struct("ts", "tap_id")))
+    found = both.groupBy("card_id").agg(F.count_if(~same & ~F.col("reason").eqNullSafe("LATE")).alias("changed_taps"),
+                                        last("balance_after").alias("_streamed"), last("_balance_after").alias("_settled"))
+    balances = late.join(found, "card_id", "left").select(
+        "card_id", "late_taps", F.coalesce("changed_taps", F.lit(0)).cast("long").alias("changed_taps"),
+        F.coalesce("_streamed", "balance").alias("streamed_balance"), F.coalesce("_settled", "balance").alias("settled_balance"))
+    return balances.withColumn("adjustment", (F.col("settled_balance") - F.col("streamed_balance")).cast("decimal(11,2)"))
+
+
+def corrected_cards(t: Tables, streamed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The cards table as the stream left it, with the corrected balances."""
+    cards = upsert_card_balances(t, streamed).drop("changed")
+    return cards.join(corrections.select("card_id", "settled_balance"), "card_id", "left").withColumn(
+        "balance", F.coalesce("settled_balance", "balance")).select(t.cards.columns)
+
+
 def replay_journeys(decisions: DataFrame) -> DataFrame:
     """Journeys opened and closed by the replay, one row per (medium, journey_seq); they end one second after the exit tap."""
     opened = decisions.filter(F.col("accepted") & (F.col("action") == "ENTRY")).select(

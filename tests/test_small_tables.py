@@ -9,8 +9,10 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from faregate.operators import audit, gates, history, ledger, network, reports, riders, routes, sales
+from faregate.functions.lateness import flag_late
+from faregate.operators import audit, forecast, gates, history, ledger, maintenance, network, reports, riders, routes, sales
 from faregate.sources.requests import parse_requests
+from faregate.sources.scans import decode_scans
 from faregate.sources.tables import load_tables
 from faregate.streaming.events import classify_frames
 from tests.conftest import bundle, table_dir
@@ -204,3 +206,60 @@ def test_audit_keeps_values_that_outgrow_their_column(spark):
     changed = audit.snapshot_changes(before, after, "cards", "card_id").first()
     assert (changed.old_values, changed.new_values) == ('{"card_id":1,"balance":5.00}', '{"card_id":1,"balance":123456789012.00}')
     assert audit.snapshot_changes(before, before.withColumn("balance", F.col("balance").cast("decimal(20,2)")), "cards", "card_id").isEmpty()
+
+
+def test_riders_with_one_email_become_one(spark):
+    def rider(number, email):
+        return (number, f"R{number}", email, "1", "h", T0, T0)
+    t = bundle(spark, users=[rider(1, "A@b.co"), rider(2, " a@B.co "), rider(3, "bad"), rider(4, "bad"), rider(5, "c@b.co")],
+               cards=[(1, 2, D("1.00"), True), (2, 1, D("1.00"), True), (3, 99, D("1.00"), True), (4, None, D("1.00"), True)],
+               transactions=[(1, 2, D("1.00"), "Booking", T0), (2, 5, D("1.00"), "Booking", T0)])
+    merged = maintenance.merged_riders(t)
+    after = maintenance.tables_after_merge(t, merged, at(9))
+    assert sorted(rows(maintenance.merge_report(t, merged, after))) == [
+        (1, 1, False, 2, 1, at(9)), (2, 1, True, 0, 0, T0), (3, 3, False, 0, 0, T0), (4, 4, False, 0, 0, T0), (5, 5, False, 0, 1, T0)]
+    assert sorted(rows(after["cards"], "card_id", "user_id"))[2:] == [(3, 99), (4, None)] and after["users"].count() == 4
+    assert maintenance.merged_riders(t.replace(**after)).filter("removed").isEmpty()
+
+
+def test_media_that_outrun_the_trains(spark):
+    def tap(number, seconds, place, payload="CARD-1", action="ENTRY"):
+        return (number, T0 + dt.timedelta(seconds=seconds), T0, action, payload, place)
+    t = bundle(spark, **NETWORK, gate_scans=[tap(1, 0, 1), tap(2, 119.5, 4), tap(2, 119.5, 4), tap(3, 239.5, 1), tap(4, 240, 1), tap(5, 241, 7),
+                                             tap(6, 242, 2), tap(7, 243, 1, "QR-1-1"), tap(8, 243, 2, "QR-1-1", "EXIT"), tap(9, 243, 6, "QR-1-1", "RECHARGE")])
+    found = rows(gates.find_cloned_media(t, routes.plan_routes(t)))
+    assert sorted(found) == [(2, 1, "Card", 1, 1, 4, 2, 119.5), (8, 7, "Ticket", 1, 1, 2, 2, 0.0)]
+
+
+def test_forecast_beats_last_week(spark):
+    t = load_tables(spark, table_dir("sf0.01"))
+    week = dt.date(2024, 3, 25)
+    found = forecast.forecast_station_entries(t, week).checkpoint()
+    assert found.count() == t.stations.count() * 168 and found.filter("expected_entries IS NULL OR expected_entries < 0").isEmpty()
+    taps = t.gate_scans.filter("action = 'ENTRY'").dropDuplicates(["tap_id"])
+    counts = taps.groupBy("station_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start")).agg(F.count(F.lit(1)).alias("n"))
+    last = counts.select("station_id", (F.col("hour_start") + F.expr("INTERVAL 7 DAYS")).alias("hour_start"), F.col("n").alias("last"))
+    both = found.join(counts, ["station_id", "hour_start"], "left").join(last, ["station_id", "hour_start"], "left").fillna(0).toPandas()
+    both["hour"] = both.hour_start.dt.hour
+    for keys in (["station_id", "hour_start"], ["station_id"], ["hour"]):
+        sums = both.groupby(keys)[["expected_entries", "n", "last"]].sum()
+        assert ((sums.expected_entries - sums.n) ** 2).sum() < ((sums["last"] - sums.n) ** 2).sum(), keys
+    empty = forecast.forecast_station_entries(t.replace(gate_scans=t.gate_scans.limit(0)), week)
+    assert empty.agg(F.sum("expected_entries")).first()[0] == 0.0
+
+
+def test_late_taps_are_made_good(spark):
+    t = load_tables(spark, table_dir("sf0.01"))
+    flagged = flag_late(t.gate_scans.dropDuplicates(["tap_id"])).checkpoint()
+    timely = ledger.replay_gate_taps(t.replace(gate_scans=flagged.filter("NOT late").drop("late")))
+    late = decode_scans(flagged.filter("late").drop("late")).select(
+        "tap_id", "ts", "action", "media_type", "media_id", "station_id", F.lit(False).alias("accepted"), F.lit("LATE").alias("reason"),
+        F.lit(None).cast("decimal(10,2)").alias("fare"), F.lit(None).cast("decimal(10,2)").alias("balance_after"))
+    streamed = timely.unionByName(late).checkpoint()
+    found = ledger.late_tap_corrections(t, streamed).checkpoint()
+    whole = ledger.replay_gate_taps(t).checkpoint()
+    want = {r.card_id: r.balance for r in ledger.upsert_card_balances(t, whole).collect()}
+    assert {r.card_id: r.balance for r in ledger.corrected_cards(t, streamed, found).collect()} == want
+    assert found.filter("changed_taps > 0 AND adjustment != 0").count() > 0 and found.filter("late_taps = 0").isEmpty()
+    cards = {r[0] for r in rows(streamed.filter("reason = 'LATE' AND media_type = 'Card'").join(t.cards, F.col("media_id") == F.col("card_id")), "card_id")}
+    assert {r.card_id for r in found.collect()} == cards
