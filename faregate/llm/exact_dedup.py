@@ -1,26 +1,29 @@
 """Exact de-duplication through an extendible-hash index on shared files.
 
-Copies are combined on their whole bytes before each shuffle, so a text that
-makes up a third of all rows costs one row per task.  Every distinct text
-then has one entry in the index; different texts with the same hash form a
-chain and stay apart.  The index directory maps leading hash bits to buckets:
-it starts with as many bits as the number of entries asks for, and doubles
-(takes one more bit) where a bucket holds too many entries, until every
-bucket fits.  Each task owns a range of buckets and writes them as files in
-hash order.  Everything runs as DataFrame operations.
+The index directory maps leading hash bits to buckets: it starts with as many
+bits as the number of hashes asks for, and doubles (takes one more bit) where
+a bucket holds too many, until every bucket fits.  Each task owns some
+buckets, gets all texts whose hashes fall into them, and forms the groups:
+texts with one hash make a chain, whose bytes are compared.  What the tasks
+find is written as files in hash order.
+
+Texts with very many copies are combined on their whole bytes before they are dealt
+out, so a text that makes up a third of all rows costs one row per task.
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregate.llm.texts import SPACE, stored, text_or_empty
 
-BUCKET_ENTRIES = 100_000
+BUCKET_ENTRIES = 2_000
+MOST_BUCKETS = 100_000  # about; every task holds the directory
+MANY_COPIES = 1_000
 MAX_DEPTH = 40
 
 
@@ -51,17 +54,20 @@ def build_directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) ->
     return directory
 
 
-def write_index(entries: DataFrame, directory: DataFrame) -> DataFrame:
-    """Write the entries as files that hold whole buckets, each in hash order, and read them back."""
-    depths = [row.depth for row in directory.select("depth").distinct().collect()]  # at most MAX_DEPTH numbers
-    buckets = [entries.withColumn("prefix", _prefix(depth)).join(
-        directory.where(F.col("depth") == depth).select("prefix"), "prefix").withColumn(
-        "bucket", F.shiftleft("prefix", 64 - depth)).drop("prefix") for depth in depths or [1]]
-    return stored(reduce(DataFrame.unionByName, buckets).repartitionByRange("bucket").sortWithinPartitions("bucket", "hash"),
-                  "exact-index")
+def in_buckets(entries: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add ``bucket``, the first hash of the bucket that each entry falls into, and bring each bucket into one task."""
+    least = directory.agg(F.min("depth")).first()[0] or 1
+    buckets = directory.select(
+        "depth", "prefix", F.expr(f"shiftrightunsigned(prefix, depth - {least})").alias("_short"),
+        F.expr("shiftleft(prefix, 64 - depth)").alias("bucket"))
+    found = entries.withColumn("_short", _prefix(least)).join(F.broadcast(buckets), "_short").where(
+        "shiftrightunsigned(hash, 64 - depth) = prefix")
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return found.select("bucket", *entries.columns).repartition(partitions, "bucket")
 
 
-def exact_duplicates(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES, hash_bits: int = 64) -> DataFrame:
+def exact_duplicates(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES, hash_bits: int = 64,
+                     many_copies: int = MANY_COPIES) -> DataFrame:
     """Group documents whose texts are equal once ASCII white space is deleted.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256`` with one row
@@ -77,11 +83,17 @@ def exact_duplicates(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES, hash
     bare = F.regexp_replace(text_or_empty(), SPACE + "+", "")
     rows = docs.select("doc_id", F.length(text_or_empty()).alias("points"), bare.alias("bare")).select(
         "doc_id", "points", "bare", F.expr(f"shiftleft(xxhash64(bare), {64 - hash_bits})").alias("hash"))
+    hashes = stored(rows.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")), "text-hashes")
+    total = hashes.count()
+    directory = build_directory(hashes, max(bucket_entries, total // MOST_BUCKETS))
+    most = max(many_copies, rows.count() // MOST_BUCKETS)
+    common = F.broadcast(hashes.where(F.col("copies") > most).select("hash"))  # at most MOST_BUCKETS
+    row = F.struct((-F.col("points")).alias("shorter"), "doc_id")
+    entries = rows.join(common, "hash", "left_anti").select("hash", "bare", row.alias("best"), F.lit(1).cast("long").alias("group_size")).unionByName(
+        rows.join(common, "hash", "left_semi").groupBy("hash", "bare").agg(F.min(row).alias("best"), F.count(F.lit(1)).alias("group_size")))
     digest = F.unhex(F.sha2("bare", 256)).alias("digest")
-    best = F.min(F.struct((-F.col("points")).alias("shorter"), "doc_id")).alias("best")
-    texts = stored(rows.groupBy("hash", "bare").agg(best, F.count(F.lit(1)).alias("group_size"))
-                   .select("hash", digest, "best", "group_size"), "distinct-texts")
-    index = write_index(texts, build_directory(texts, bucket_entries))
+    groups = in_buckets(entries, directory).groupBy("bucket", "hash", "bare").agg(F.min("best").alias("best"), F.sum("group_size").alias("group_size"))
+    index = stored(groups.sortWithinPartitions("bucket", "hash").select("bucket", "hash", digest, "best", "group_size"), "exact-index")
 
     copied = index.where("group_size > 1").select("hash", "digest", F.col("best.doc_id").alias("keep_id"),
                                                   F.col("best.shorter").alias("shorter"), "group_size")
