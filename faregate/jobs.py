@@ -86,6 +86,12 @@ def segment_loads(spark: SparkSession, folder: str) -> DataFrame:
     return routes.segment_loads(t, routes.plan_routes(t))
 
 
+def share_line_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """What each line earns per day, from every paid fare."""
+    t = _t(spark, folder)
+    return routes.share_line_revenue(t, routes.plan_routes(t))
+
+
 def publish_tariff(spark: SparkSession, folder: str) -> DataFrame:
     """Price all connected pairs by their stops from July 2024 on, and write the new fare table."""
     t = _t(spark, folder)
@@ -205,6 +211,17 @@ def transaction_details(spark: SparkSession, folder: str) -> DataFrame:
     return riders.transaction_details(_t(spark, folder), 20)
 
 
+def rider_support_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rider's latest payment and card journey, and that journey's price on the reporting day."""
+    return riders.support_sheet(_t(spark, folder), AS_OF_DAY)
+
+
+def export_rider_data(spark: SparkSession, folder: str, user_id: int | None = None) -> DataFrame:
+    """Everything stored about one rider; without an id, the one with the most transactions."""
+    t = _t(spark, folder)
+    return riders.export_rider(t, riders.busiest_rider(t) if user_id is None else user_id)
+
+
 # History
 def list_journeys(spark: SparkSession, folder: str) -> DataFrame:
     return history.list_journeys(_t(spark, folder))
@@ -246,6 +263,11 @@ def travel_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.travel_history(_t(spark, folder), 50)
 
 
+def infer_missing_exits(spark: SparkSession, folder: str) -> DataFrame:
+    """Where riders without an exit tap probably left, and what they owe."""
+    return history.infer_missing_exits(_t(spark, folder), AS_OF)
+
+
 # Gates and ledger
 def admit_cards(spark: SparkSession, folder: str) -> DataFrame:
     return gates.admit_cards(_t(spark, folder))
@@ -329,10 +351,10 @@ def card_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return gates.card_ledger_reconciliation(_t(spark, folder))
 
 
-def replay_gate_taps(spark: SparkSession, folder: str) -> DataFrame:
+def replay_gate_taps(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Settle the whole tap log; write decisions, cards, journeys and used tickets."""
     t = _t(spark, folder)
-    out = fresh_folder(spark, "replay_gate_taps")
+    out = output or fresh_folder(spark, "replay_gate_taps")
     decode_scans(t.gate_scans).write.parquet(f"{out}/taps")
     decoded = spark.read.parquet(f"{out}/taps")
     good = decoded.filter(F.col("reason").isNull()).drop("reason")
@@ -348,6 +370,13 @@ def replay_gate_taps(spark: SparkSession, folder: str) -> DataFrame:
     return decisions
 
 
+def rider_timeline_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The journeys, used tickets and cards that settling the whole tap log leaves, each also written as its own table."""
+    out = fresh_folder(spark, "rider_timeline_replay")
+    replay_gate_taps(spark, folder, out)
+    return ledger.replay_timeline(*[spark.read.parquet(f"{out}/{name}") for name in ("journeys", "tickets_used", "cards")])
+
+
 def post_card_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Settle online recharges and gate taps in one ledger per card; write the entries and the cards' closing balances."""
     t = _t(spark, folder)
@@ -531,6 +560,16 @@ def backfill_user_emails(spark: SparkSession, folder: str) -> DataFrame:
     return d
 
 
+def repair_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair values whose right value is known; write the five tables afterwards and return every changed value."""
+    t = _t(spark, folder)
+    out = fresh_folder(spark, "repair_tables")
+    repaired = maintenance.repairs(t, AS_OF)
+    for name, rows in repaired.items():
+        maintenance.repaired_table(t, name, rows).write.parquet(f"{out}/{name}")
+    return maintenance.repaired_values(repaired)
+
+
 def merge_duplicate_riders(spark: SparkSession, folder: str) -> DataFrame:
     """Merge accounts that share an email in different spelling; write the users, cards and transactions afterwards."""
     t = _t(spark, folder)
@@ -559,14 +598,17 @@ def purge_riders(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.purge_report(t, removed)
 
 
-def delete_with_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete the riders created before 2023-02-01 under cascade, set-null and restrict rules; write the tables left."""
+def delete_with_constraints(spark: SparkSession, folder: str, table: str = "users",
+                            condition: str = f"created_at < TIMESTAMP_NTZ'{PURGE_BEFORE}'") -> DataFrame:
+    """Delete rows of a table (riders created before 2023-02-01) under the rules for rows that refer to them; write the tables left."""
     t = _t(spark, folder)
     out = fresh_folder(spark, "delete_with_constraints")
-    riders_ = t.users.filter(F.col("created_at") < F.lit(PURGE_BEFORE).cast("timestamp_ntz")).select("user_id")
-    maintenance.delete_riders(t, riders_).write.parquet(f"{out}/decisions")
+    chosen = t[table].filter(condition)
+    maintenance.deletion_effects(t, table, chosen).write.parquet(f"{out}/effects")
+    effects = spark.read.parquet(f"{out}/effects")
+    maintenance.deletion_report(table, chosen, effects).write.parquet(f"{out}/decisions")
     decisions = spark.read.parquet(f"{out}/decisions")
-    for name, left in maintenance.tables_after_deletion(t, decisions.filter("deleted").select("user_id")).items():
+    for name, left in maintenance.tables_after_deletion(t, table, effects, decisions).items():
         left.write.parquet(f"{out}/{name}")
     return decisions
 
@@ -605,6 +647,15 @@ def publish_event_feed(spark: SparkSession, folder: str, output: str | None = No
     return read_published(spark, f"{out}/sink")
 
 
+def follow_event_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Follow the feed until its sources are read; return the count and latest event of each type."""
+    from faregate.streaming import events
+    out = output or fresh_folder(spark, "follow_event_feed")  # given again, the streams go on from their checkpoints
+    for query in [writer.trigger(availableNow=True).start() for writer in events.follow_event_feed(spark, _t(spark, folder), folder, out)]:
+        query.awaitTermination()
+    return events.feed_totals(spark, out)
+
+
 def stream_gate_taps(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Settle the scanner log as a stream until it is read, then return every tap's decision."""
     from faregate.streaming import taps

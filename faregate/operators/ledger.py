@@ -14,6 +14,8 @@ dimension bounded by stations squared times versions, whatever the traffic.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -212,7 +214,7 @@ def corrected_cards(t: Tables, streamed: DataFrame, corrections: DataFrame) -> D
 def replay_journeys(decisions: DataFrame) -> DataFrame:
     """Journeys opened and closed by the replay, one row per (medium, journey_seq); they end one second after the exit tap."""
     opened = decisions.filter(F.col("accepted") & (F.col("action") == "ENTRY")).select(
-        "media_type", "media_id", "journey_seq", F.col("station_id").alias("entry_station_id"),
+        "media_type", "media_id", "journey_seq", F.col("tap_id").alias("entry_tap_id"), F.col("station_id").alias("entry_station_id"),
         F.col("ts").alias("entry_time"))
     closed = decisions.filter(F.col("accepted") & (F.col("action") == "EXIT")).select(
         "media_type", "media_id", "journey_seq", F.col("station_id").alias("exit_station_id"),
@@ -224,7 +226,24 @@ def replay_journeys(decisions: DataFrame) -> DataFrame:
         F.when(F.col("media_type") == "Card", F.col("media_id")).alias("card_id"),
         "entry_station_id", "entry_time", "exit_station_id", "exit_time", "fare_deducted",
         F.when(F.col("exit_time").isNull(), F.lit("Active")).otherwise(F.lit("Completed")).alias("status"),
-        "journey_seq")
+        "journey_seq", "entry_tap_id")
+
+
+TIMELINE = ("record string, record_id bigint, media_type string, media_id bigint, entry_station_id bigint, entry_time timestamp_ntz, "
+            "exit_station_id bigint, exit_time timestamp_ntz, status string, fare decimal(10,2), used_at timestamp_ntz, "
+            "balance decimal(10,2), last_used_at timestamp_ntz")
+
+
+def replay_timeline(journeys: DataFrame, tickets: DataFrame, cards: DataFrame) -> DataFrame:
+    """The journeys, used tickets and cards that a replay leaves, in one frame of the columns :data:`TIMELINE`."""
+    parts = [
+        journeys.select(F.lit("JOURNEY").alias("record"), F.col("entry_tap_id").alias("record_id"), F.col("journey_type").alias("media_type"),
+                        F.coalesce("ticket_id", "card_id").alias("media_id"), "entry_station_id", "entry_time", "exit_station_id", "exit_time",
+                        "status", F.col("fare_deducted").alias("fare")),
+        tickets.select(F.lit("TICKET").alias("record"), F.col("ticket_id").alias("record_id"), "used_at"),
+        cards.select(F.lit("CARD").alias("record"), F.col("card_id").alias("record_id"), "balance", "last_used_at")]
+    empty = journeys.sparkSession.createDataFrame([], TIMELINE)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, empty)
 
 
 def replay_used_tickets(decisions: DataFrame) -> DataFrame:

@@ -19,13 +19,21 @@ from faregate.schemas import KM, MONEY
 from faregate.sources.tables import Tables
 
 
-def station_links(t: Tables) -> DataFrame:
-    """``a, b`` of stations that follow each other on a line in service, in both directions; closed stations are passed."""
+def line_links(t: Tables) -> DataFrame:
+    """``a, b, line_id`` of stations that follow each other on a line in service, in both directions; closed stations are passed.
+
+    Of several lines that link two stations, the one with the lowest id counts.
+    """
     active = t.lines.filter(F.col("is_active")).select("line_id")
     stops = line_stations(t.stations, t.lines, t.station_lines).join(active, "line_id", "left_semi")
     following = F.lead("station_id").over(Window.partitionBy("line_id").orderBy("position"))
-    ahead = stops.select(F.col("station_id").alias("a"), following.alias("b")).filter("b IS NOT NULL AND a != b")
-    return ahead.union(ahead.select("b", "a")).distinct()
+    ahead = stops.select(F.col("station_id").alias("a"), following.alias("b"), "line_id").filter("b IS NOT NULL AND a != b")
+    return ahead.union(ahead.select("b", "a", "line_id")).groupBy("a", "b").agg(F.min("line_id").alias("line_id"))
+
+
+def station_links(t: Tables) -> DataFrame:
+    """``a, b`` of the stations that :func:`line_links` links."""
+    return line_links(t).select("a", "b")
 
 
 def plan_routes(t: Tables) -> DataFrame:
@@ -51,6 +59,12 @@ def plan_routes(t: Tables) -> DataFrame:
         known, length = known.union(longer).checkpoint(), 2 * length
 
 
+def route_steps() -> F.Column:
+    """A route's neighbouring stations, as an array of structs ``a, b``."""
+    return F.zip_with(F.slice("route", F.lit(1), F.size("route") - 1), F.slice("route", 2, F.size("route")),
+                      lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+
+
 def segment_loads(t: Tables, routes: DataFrame) -> DataFrame:
     """Riders carried between neighbouring stations per hour, from completed journeys put onto their routes.
 
@@ -59,10 +73,8 @@ def segment_loads(t: Tables, routes: DataFrame) -> DataFrame:
     trips = t.journeys.filter(F.col("status") == "Completed").groupBy(
         F.col("entry_station_id").alias("source_station_id"), F.col("exit_station_id").alias("destination_station_id"),
         F.date_trunc("hour", "entry_time").cast("timestamp_ntz").alias("hour_start")).agg(F.count(F.lit(1)).alias("riders"))
-    steps = F.zip_with(F.slice("route", F.lit(1), F.size("route") - 1), F.slice("route", 2, F.size("route")),
-                       lambda a, b: F.struct(a.alias("from_station_id"), b.alias("to_station_id")))
-    crossed = trips.join(routes.withColumn("steps", steps).drop("route"), ["source_station_id", "destination_station_id"]).select(
-        "hour_start", "riders", F.inline("steps"))
+    crossed = trips.join(routes.withColumn("steps", route_steps()).drop("route"), ["source_station_id", "destination_station_id"]).select(
+        "hour_start", "riders", F.inline("steps").alias("from_station_id", "to_station_id"))
     return crossed.groupBy("from_station_id", "to_station_id", "hour_start").agg(F.sum("riders").alias("riders"))
 
 
@@ -91,3 +103,31 @@ def publish_tariff(t: Tables, routes: DataFrame, effective: dt.date, base: int =
         (F.col("position") + max_id(t.fares, "fare_id")).alias("fare_id"), *pair, F.col("new_fare").alias("fare_amount"),
         F.col("new_km").alias("distance_km"), day.alias("effective_from"), F.lit(None).cast("date").alias("effective_until"),
         F.lit("ADDED").alias("change")))
+
+
+def share_line_revenue(t: Tables, routes: DataFrame) -> DataFrame:
+    """What each line earns per day: every paid fare, split over the lines of its route by the links travelled on each.
+
+    Shares are rounded down to 0.01; what is left over goes in steps of 0.01
+    to the trip's lines, lowest id first, so that all shares add up to all
+    fares.  Trips without a route stand under a null line.  Trips of one day,
+    route and fare are counted before they are split.
+    """
+    pair = ["source_station_id", "destination_station_id"]
+    paid = t.payments.filter("status = 'Success'").select("transaction_id")
+    booked = t.bookings.join(paid, "transaction_id", "left_semi").select(*pair, F.col("total_fare").alias("fare"), F.to_date("booking_date").alias("revenue_date"))
+    ridden = t.journeys.filter("fare_deducted IS NOT NULL").select(
+        F.col("entry_station_id").alias(pair[0]), F.col("exit_station_id").alias(pair[1]), F.col("fare_deducted").alias("fare"),
+        F.to_date("entry_time").alias("revenue_date"))
+    trips = ridden.unionByName(booked).groupBy(*pair, "revenue_date", (F.col("fare") * 100).cast("long").alias("cents")).agg(F.count(F.lit(1)).alias("n"))
+    used = (routes.select(*pair, "stops", F.inline(route_steps())).join(line_links(t), ["a", "b"]).groupBy(*pair, "stops", "line_id")
+            .agg(F.count(F.lit(1)).alias("links")))
+    lines = used.groupBy(*pair, "stops").agg(F.array_sort(F.collect_list(F.struct("line_id", "links"))).alias("lines"))
+    alone = F.array(F.struct(F.lit(None).cast("long").alias("line_id"), F.lit(1).cast("long").alias("links")))
+    split = trips.join(lines, pair, "left").select("revenue_date", "n", "cents", F.coalesce("stops", F.lit(1)).alias("stops"), F.coalesce("lines", alone).alias("lines"))
+    split = split.withColumn("shares", F.expr("transform(lines, x -> (cents * x.links - pmod(cents * x.links, stops)) div stops)"))
+    split = split.withColumn("rest", F.expr("cents - aggregate(shares, 0L, (total, x) -> total + x)"))
+    shares = split.select("revenue_date", "n", F.expr(
+        "inline(transform(lines, (x, i) -> struct(x.line_id AS line_id, shares[i] + if(i < rest, 1L, 0L) AS share)))"))
+    return shares.groupBy("revenue_date", "line_id").agg(
+        F.sum("n").alias("trips"), (F.sum(F.col("n") * F.col("share")).cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("revenue"))
